@@ -1,0 +1,25 @@
+"""Presentation of query results: stable rounding of published doubles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from apportion.functions.columns import round_significant
+
+PUBLISHED_DIGITS = 9
+
+
+def rounded(df: DataFrame, digits: int = PUBLISHED_DIGITS) -> DataFrame:
+    """Round every double column to ``digits`` significant digits, keeping row order.
+
+    Sums taken in a different order can differ in the last bits; published
+    figures are rounded so that reruns, other partitionings and other
+    engines print the same values.
+    """
+    doubles = {
+        f.name: round_significant(f.name, digits).alias(f.name)
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.DoubleType)
+    }
+    return df.withColumns(doubles) if doubles else df
