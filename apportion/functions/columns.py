@@ -109,5 +109,14 @@ def round_significant(x: ColumnLike, digits: int = 9) -> Column:
     print the same numbers.
     """
     x = col(x)
-    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(x))) - (digits - 1))
-    return F.when(x == 0, F.lit(0.0)).otherwise(F.round(x / scale, 0) * scale)
+    # power of ten of the last kept digit; dividing by an exact power of
+    # ten (rather than multiplying by its inexact inverse) gives the double
+    # nearest to the rounded decimal
+    exponent = F.floor(F.log10(F.abs(x))) - (digits - 1)
+    up = F.pow(F.lit(10.0), -exponent)
+    down = F.pow(F.lit(10.0), exponent)
+    return (
+        F.when(x == 0, F.lit(0.0))
+        .when(exponent < 0, F.round(x * up, 0) / up)
+        .otherwise(F.round(x / down, 0) * down)
+    )

@@ -26,8 +26,12 @@ def strict_sum(expr: str) -> str:
 
 def significant(expr: str, digits: int = 9) -> str:
     """Round a double to ``digits`` significant digits, as published results are."""
-    scale = f"pow(10.0, floor(log10(abs({expr}))) - {digits - 1})"
-    return f"CASE WHEN {expr} = 0 THEN 0.0 ELSE round({expr} / {scale}) * {scale} END"
+    exponent = f"(floor(log10(abs({expr}))) - {digits - 1})"
+    up, down = f"pow(10.0, -{exponent})", f"pow(10.0, {exponent})"
+    return (
+        f"CASE WHEN {expr} = 0 THEN 0.0 WHEN {exponent} < 0 THEN round({expr} * {up}) / {up} "
+        f"ELSE round({expr} / {down}) * {down} END"
+    )
 
 
 def published(sql: str, double_columns: Sequence[str]) -> str:

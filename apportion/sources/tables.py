@@ -92,3 +92,29 @@ class ClaimsInputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> ClaimsInputs:
         return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of table ``name`` (header row, ``NA`` or empty for missing).
+
+    Every field is read as text and then converted by column name with
+    ``try_cast``, so a malformed number becomes null instead of failing the
+    job, and codes with leading zeros keep them.
+    """
+    schema = SCHEMAS[name]
+    text = (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "NA")
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    return text.select(
+        [
+            F.when(F.trim(F.col(f.name)) == "", None).otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name)
+            if not isinstance(f.dataType, T.StringType)
+            else F.col(f.name).alias(f.name)
+            for f in schema.fields
+        ]
+    )
