@@ -5,10 +5,12 @@ from apportion.operators import (
     dimensions_sql,
     donors_sql,
     impact_sql,
+    ingest_sql,
     series_sql,
     survey_sql,
 )
 from apportion.plans import queries as Q
+from apportion.plans import runs
 
 CASES = {
     "geo_dimension": (Q.geo_dimension, dimensions_sql.GEO_DIMENSION_SQL),
@@ -61,3 +63,14 @@ CASES = {
 
 # queries whose row order is part of the result
 ORDERED = {"sector_impact", "labelled_rates", "sector_report", "geo_report"}
+
+# batch runs that write tables, with the SQL of what they return
+RUN_CASES = {
+    "weekly_claims_ingest": (runs.weekly_claims_ingest, ingest_sql.WEEKLY_CLAIMS_INGEST_SQL),
+    "coverage_rates_run": (runs.coverage_rates_run, survey_sql.COVERAGE_RATES_SQL),
+    "claims_allocation_run": (runs.claims_allocation_run, allocation_sql.PREDICTION_PANEL_SQL),
+    "impact_report_run": (runs.impact_report_run, impact_sql.SECTOR_IMPACT_SQL),
+    "release_week_upsert": (runs.release_week_upsert, ingest_sql.RELEASE_WEEK_UPSERT_SQL),
+    "report_csv_export": (runs.report_csv_export, impact_sql.SECTOR_REPORT_SQL),
+}
+RUN_ORDERED = {"impact_report_run", "report_csv_export"}
