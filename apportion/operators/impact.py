@@ -76,22 +76,32 @@ def sector_impact(cumulative: DataFrame, coverage: DataFrame, total_label: str)
     counts claims and employment of every sector, sums the sector rows'
     losses skipping nulls, and takes its rate as losses / claims. Empty
     input gives no rows.
+
+    Sector rows and the total come out of one ``rollup`` over the per-sector
+    table (about twenty rows), so the allocation upstream runs once.
     """
     sectors = _sector_rows(cumulative, coverage)
-    detail = sectors.where(F.col("_rated")).select(
-        "sectorname",
-        "emp_change",
-        ratio("emp_change", "emp").alias("emp_change_share"),
-        "ephi_rate",
-        "ephi_change",
-        F.lit(False).alias("_is_total"),
-    )
-    total = _total_row(sectors, total_label).select(
-        "sectorname", "emp_change", "emp_change_share", "ephi_rate", "ephi_change",
-        F.lit(True).alias("_is_total"),
+    rolled = sectors.rollup("sector").agg(
+        F.grouping("sector").alias("_grouping"),
+        F.min("sectorname").alias("sectorname"),
+        strict_sum("emp_change").alias("emp_change"),
+        strict_sum("emp").alias("emp"),
+        F.min("ephi_rate").alias("_sector_rate"),
+        F.sum(F.when(F.col("_rated"), F.col("ephi_change"))).alias("_losses"),
+        F.max(F.coalesce(F.col("_rated"), F.lit(False))).alias("_rated"),
+        F.sum("_cells").alias("_cells"),
     )
+    is_total = F.col("_grouping") == 1
     return (
-        detail.unionByName(total)
+        rolled.where((~is_total & F.col("_rated")) | (is_total & (F.col("_cells") > 0)))
+        .select(
+            F.when(is_total, F.lit(total_label)).otherwise(F.col("sectorname")).alias("sectorname"),
+            "emp_change",
+            ratio("emp_change", "emp").alias("emp_change_share"),
+            F.when(is_total, ratio("_losses", "emp_change")).otherwise(F.col("_sector_rate")).alias("ephi_rate"),
+            F.col("_losses").alias("ephi_change"),
+            is_total.alias("_is_total"),
+        )
         .orderBy("_is_total", "sectorname")
         .drop("_is_total")
     )
