@@ -133,10 +133,11 @@ def impact_report_run(
 
     Coverage rates saved by an earlier run (``coverage_rates_run`` or this
     job) are reused; otherwise they are computed and saved. The allocated
-    panel is staged once and feeds both impact tables, which are written
-    as Parquet (``sector_impact``, ``geo_impact``); the display tables are
-    written as CSV (``sector_report.csv``, ``geo_report.csv``). Returns the
-    sector impact table.
+    panel and its cumulation (``cumulate_periods``) are staged once and
+    feed both impact tables, which are written as Parquet (``sector_impact``,
+    ``geo_impact``); the display tables are written as CSV
+    (``sector_report.csv``, ``geo_report.csv``). Returns the sector impact
+    table.
     """
     root = output_folder(spark, folder, out)
     m = ClaimsModel.from_folder(spark, folder, preset)
@@ -144,7 +145,7 @@ def impact_report_run(
         spark, f"{root}/coverage_rates", lambda: survey.coverage_rates(m.inputs.survey_persons, preset)
     )
     panel = stage(m.prediction_panel, f"{root}/prediction_panel")
-    cumulative = impact.cumulate_periods(panel, preset.first_cumulated_week)
+    cumulative = stage(impact.cumulate_periods(panel, preset.first_cumulated_week), f"{root}/cumulate_periods")
     sectors = stage(
         rounded(impact.sector_impact(cumulative, coverage, preset.total_label)), f"{root}/sector_impact"
     )

@@ -102,3 +102,21 @@ def read_stata_files(
     n_files = files.select("path").count()
     spread = files.select("path", "content").repartitionByRange(max(n_files, 1), F.col("path"))
     return spread.select("content").mapInPandas(decode_files(schema, chunk_rows), schema)
+
+
+def ingest_stata_files(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: T.StructType,
+    glob: str | None = None,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Read every Stata file under ``path`` and store the rows as a Parquet table at ``table``.
+
+    The table is replaced, so a stopped ingest is simply run again. Returns
+    the stored table; later jobs read it instead of decoding the files.
+    """
+    decoded = read_stata_files(spark, path, schema, glob, chunk_rows)
+    decoded.write.mode("overwrite").parquet(table)
+    return spark.read.schema(schema).parquet(table)

@@ -80,10 +80,6 @@ def _inputs(spark, employment=EMPLOYMENT, headlines=HEADLINES, persons=PERSONS):
     )
 
 
-def _by(df, *keys):
-    return {tuple(getattr(r, k) for k in keys) if len(keys) > 1 else getattr(r, keys[0]): r for r in df.collect()}
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     return ClaimsModel(_inputs(spark), PRESET)
