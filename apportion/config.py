@@ -98,6 +98,9 @@ class Preset:
     total_label: str = "All industries"
     # geography shown under a display name: (code, template for its name)
     display_alias: tuple[int, str] = (1, "The {}")
+    # a geography's own sector coverage rate is used only with at least
+    # this many rated respondents behind it
+    local_rate_min_respondents: int = 30
 
     # data-quality checks
     balance_tolerance: float = 1e-6

@@ -73,14 +73,25 @@ def whole_number(text: ColumnLike) -> Column:
     return F.when(t.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(t).try_cast("int"))
 
 
-def range_recode(code: ColumnLike, ranges: Iterable[tuple[int, int, str]]) -> Column:
-    """Label of the first inclusive (low, high) range holding ``code``; null if none."""
-    c = col(code)
-    out = None
-    for low, high, label in ranges:
-        cond = c.between(low, high)
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out if out is not None else F.lit(None).cast("string")
+def quoted(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def range_recode(name: str, ranges: Iterable[tuple[int, int, str]]) -> Column:
+    """Label of the first inclusive (low, high) range holding column ``name``; null if none.
+
+    The ranges become one SQL ``CASE`` expression, so a long range list is
+    handed to Spark in a single call rather than one call per branch.
+    """
+    c = quoted(name)
+    branches = [
+        f"WHEN {c} BETWEEN {int(low)} AND {int(high)} THEN '{str(label).replace(chr(39), chr(39) * 2)}'"
+        for low, high, label in ranges
+    ]
+    if not branches:
+        return F.lit(None).cast("string")
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def date_lit(d: date) -> Column:
@@ -101,22 +112,19 @@ def format_percent(x: ColumnLike) -> Column:
     return F.concat(F.format_number(col(x).cast("double") * 100, 1), F.lit("%"))
 
 
-def round_significant(x: ColumnLike, digits: int = 9) -> Column:
-    """Round a double to ``digits`` significant digits.
+def round_significant(name: str, digits: int = 9) -> Column:
+    """Round double column ``name`` to ``digits`` significant digits.
 
     Sums of the same values in a different order can differ in the last
     bits; rounding published figures makes repeated runs and other engines
-    print the same numbers.
+    print the same numbers. The power of ten of the last kept digit is
+    ``e``; dividing by an exact power of ten (rather than multiplying by its
+    inexact inverse) gives the double nearest to the rounded decimal.
     """
-    x = col(x)
-    # power of ten of the last kept digit; dividing by an exact power of
-    # ten (rather than multiplying by its inexact inverse) gives the double
-    # nearest to the rounded decimal
-    exponent = F.floor(F.log10(F.abs(x))) - (digits - 1)
-    up = F.pow(F.lit(10.0), -exponent)
-    down = F.pow(F.lit(10.0), exponent)
-    return (
-        F.when(x == 0, F.lit(0.0))
-        .when(exponent < 0, F.round(x * up, 0) / up)
-        .otherwise(F.round(x / down, 0) * down)
+    x = quoted(name)
+    e = f"(floor(log10(abs({x}))) - {int(digits) - 1})"
+    return F.expr(
+        f"CASE WHEN {x} = 0 THEN 0.0 "
+        f"WHEN {e} < 0 THEN round({x} * power(10.0, -{e}), 0) / power(10.0, -{e}) "
+        f"ELSE round({x} / power(10.0, {e}), 0) * power(10.0, {e}) END"
     )

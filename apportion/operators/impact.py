@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.columns import date_lit, ratio, strict_sum
+from apportion.operators.survey import national_rates_from_geo
 
 CELL_KEYS = ("stateabb", "statename", "statefips", "sector", "sectorname")
 
@@ -177,6 +178,84 @@ def weekly_sector_impact(panel: DataFrame, coverage: DataFrame, first_week: date
     ).select("endweek", "sector", "ic", "ephi_rate", (F.col("ic") * F.col("ephi_rate")).alias("ephi_change"))
 
 
+def weekly_geo_impact(panel: DataFrame, coverage: DataFrame, first_week: date) -> DataFrame:
+    """Claims and coverage losses per geography and week, with the losses to date.
+
+    Only sectors with a coverage rate count, as in the geography result, so
+    the last week's ``ephi_change_to_date`` equals the geography's total
+    losses. Sums are null when any term is null. The running total is a
+    window over one geography's weeks (a fixed span), partitioned like the
+    weekly aggregate, so it adds no shuffle and no large partition.
+    """
+    geo = ["statefips", "stateabb", "statename"]
+    weekly = (
+        panel.where(F.col("endweek") >= date_lit(first_week))
+        .join(F.broadcast(coverage.select("sector", "ephi_rate")), "sector", "inner")
+        .groupBy(*geo, "endweek")
+        .agg(
+            strict_sum("ic").alias("emp_change"),
+            strict_sum(F.col("ephi_rate") * F.col("ic")).alias("ephi_change"),
+        )
+    )
+    so_far = Window.partitionBy(*geo).orderBy("endweek").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_date = F.when(
+        F.count("ephi_change").over(so_far) == F.count(F.lit(1)).over(so_far),
+        F.sum("ephi_change").over(so_far),
+    )
+    return weekly.select(*geo, "endweek", "emp_change", "ephi_change", to_date.alias("ephi_change_to_date"))
+
+
+def geo_impact_local_rates(
+    cumulative: DataFrame, geo_weights: DataFrame, min_respondents: int
+) -> DataFrame:
+    """Geography losses with the geography's own sector rates where its sample allows.
+
+    ``geo_weights`` holds, per (gestfips, sector), the rated respondents,
+    their weight and covered weight. A cell uses its geography's own rate
+    when at least ``min_respondents`` respondents stand behind it and the
+    rate is known, and the national rate of its sector otherwise. National
+    rates are summed from the same weights, so the respondent table is read
+    once. Cells of sectors without a national rate drop, as in the
+    geography result, whose losses ``ephi_change`` repeats here.
+
+    The local-rate table has one row per geography and sector, so it grows
+    with the geographies and its join is left to the planner; the national
+    table has one row per sector and is broadcast.
+    """
+    national = national_rates_from_geo(geo_weights).select("sector", F.col("ephi_rate").alias("_national"))
+    local = (
+        geo_weights.where(F.col("respondents") >= min_respondents)
+        .select(
+            F.col("gestfips").alias("statefips"),
+            "sector",
+            ratio("covered_weight", "weight").alias("_local"),
+        )
+        .where(F.col("_local").isNotNull())
+    )
+    cells = cumulative.join(F.broadcast(national), "sector", "inner").join(
+        local, ["statefips", "sector"], "left"
+    )
+    rate = F.coalesce(F.col("_local"), F.col("_national"))
+    by_geo = cells.groupBy("statefips", "stateabb", "statename").agg(
+        strict_sum("ic").alias("emp_change"),
+        strict_sum(F.col("_national") * F.col("ic")).alias("ephi_change"),
+        strict_sum(rate * F.col("ic")).alias("ephi_change_local"),
+        F.count("_local").alias("local_cells"),
+        F.count(F.lit(1)).alias("cells"),
+    )
+    return by_geo.select(
+        "statefips",
+        "stateabb",
+        "statename",
+        "emp_change",
+        "ephi_change",
+        "ephi_change_local",
+        (F.col("ephi_change_local") - F.col("ephi_change")).alias("ephi_change_difference"),
+        "local_cells",
+        "cells",
+    )
+
+
 def labelled_rates(coverage: DataFrame, sectors: DataFrame) -> DataFrame:
     """Coverage rates labelled with sector names, sorted by name (byte order)."""
     return (

@@ -86,6 +86,49 @@ GROUP BY p.endweek, p.sector, c.ephi_rate""",
     ["ic", "ephi_rate", "ephi_change"],
 )
 
+WEEKLY_GEO_IMPACT_SQL = published(
+    with_ctes(
+        PANEL + COVERAGE,
+        f"""
+SELECT statefips, stateabb, statename, endweek, emp_change, ephi_change,
+       CASE WHEN count(ephi_change) OVER so_far = count(*) OVER so_far THEN sum(ephi_change) OVER so_far END
+         AS ephi_change_to_date
+FROM (SELECT p.statefips, p.stateabb, p.statename, p.endweek,
+             {strict_sum('p.ic')} AS emp_change, {strict_sum('c.ephi_rate * p.ic')} AS ephi_change
+      FROM prediction_panel p JOIN coverage_rates c ON c.sector = p.sector
+      WHERE p.endweek >= DATE '2020-03-21'
+      GROUP BY p.statefips, p.stateabb, p.statename, p.endweek)
+WINDOW so_far AS (PARTITION BY statefips, stateabb, statename ORDER BY endweek
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+    ),
+    ["emp_change", "ephi_change", "ephi_change_to_date"],
+)
+
+# geography sector rates with at least 30 rated respondents behind them
+LOCAL_RATES_CTE = """local_rates AS (
+  SELECT gestfips, sector,
+         sum(CASE WHEN covered THEN marsupwt ELSE 0 END) / NULLIF(sum(marsupwt), 0) AS ephi_rate
+  FROM rated_workers GROUP BY gestfips, sector HAVING count(*) >= 30)"""
+
+GEO_IMPACT_LOCAL_RATES_SQL = published(
+    with_ctes(
+        CUMULATIVE + COVERAGE + [LOCAL_RATES_CTE],
+        f"""
+SELECT statefips, stateabb, statename, emp_change, ephi_change, ephi_change_local,
+       ephi_change_local - ephi_change AS ephi_change_difference, local_cells, cells
+FROM (SELECT p.statefips, p.stateabb, p.statename,
+             {strict_sum('p.ic')} AS emp_change,
+             {strict_sum('c.ephi_rate * p.ic')} AS ephi_change,
+             {strict_sum('coalesce(l.ephi_rate, c.ephi_rate) * p.ic')} AS ephi_change_local,
+             count(l.ephi_rate) AS local_cells, count(*) AS cells
+      FROM cumulate_periods p
+      JOIN coverage_rates c ON c.sector = p.sector
+      LEFT JOIN local_rates l ON l.gestfips = p.statefips AND l.sector = p.sector
+      GROUP BY p.statefips, p.stateabb, p.statename)""",
+    ),
+    ["emp_change", "ephi_change", "ephi_change_local", "ephi_change_difference"],
+)
+
 PERIOD_TOTALS_SQL = published(
     with_ctes(
         IMPACT,

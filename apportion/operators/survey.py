@@ -68,8 +68,12 @@ def coverage_rates(persons: DataFrame, preset: Preset) -> DataFrame:
     )
 
 
-def coverage_rates_by_geo(persons: DataFrame, preset: Preset) -> DataFrame:
-    """Coverage rate per (geography, sector), with respondent count and weight."""
+def coverage_weights_by_geo(persons: DataFrame, preset: Preset) -> DataFrame:
+    """Per (geography, sector): rated respondents, their weight and their covered weight.
+
+    This is the one pass over the respondent table that both geography and
+    national rates can be built from: national sums are sums of these.
+    """
     covered_weight, weight = _rate_aggregates()
     return (
         rated_workers(persons, preset)
@@ -77,11 +81,29 @@ def coverage_rates_by_geo(persons: DataFrame, preset: Preset) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("respondents"),
             weight.alias("weight"),
-            ratio(covered_weight, weight).alias("ephi_rate"),
+            covered_weight.alias("covered_weight"),
         )
     )
 
 
+def coverage_rates_by_geo(persons: DataFrame, preset: Preset) -> DataFrame:
+    """Coverage rate per (geography, sector), with respondent count and weight."""
+    return coverage_weights_by_geo(persons, preset).select(
+        "gestfips",
+        "sector",
+        "respondents",
+        "weight",
+        ratio("covered_weight", "weight").alias("ephi_rate"),
+    )
+
+
+def national_rates_from_geo(weights: DataFrame) -> DataFrame:
+    """Sector coverage rates from per-geography weights: a ratio of the summed weights."""
+    return weights.groupBy("sector").agg(
+        ratio(F.sum("covered_weight"), F.sum("weight")).alias("ephi_rate")
+    )
+
+
 def coverage_survey_counts(persons: DataFrame, preset: Preset) -> DataFrame:
     """Per sector, the counts and weights behind its coverage rate."""
     covered_weight, weight = _rate_aggregates()

@@ -253,6 +253,19 @@ def weekly_sector_impact(spark: SparkSession, folder: str) -> DataFrame:
     return rounded(impact.weekly_sector_impact(m.prediction_panel, m.coverage, m.preset.first_cumulated_week))
 
 
+def weekly_geo_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and coverage losses per geography and week, with losses to date."""
+    m = _model(spark, folder)
+    return rounded(impact.weekly_geo_impact(m.prediction_panel, m.coverage, m.preset.first_cumulated_week))
+
+
+def geo_impact_local_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Geography losses with local sector coverage rates where the survey sample is large enough."""
+    m = _model(spark, folder)
+    weights = survey.coverage_weights_by_geo(m.inputs.survey_persons, m.preset)
+    return rounded(impact.geo_impact_local_rates(m.cumulative, weights, m.preset.local_rate_min_respondents))
+
+
 def period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the period."""
     m = _model(spark, folder)

@@ -1,10 +1,11 @@
 """Declared schemas of the raw inputs and a reader that applies them.
 
-Inputs are read as Parquet and every column is selected and cast *by name*,
-so a file whose physical types drift (an INT32 count, a string code read as
-a number elsewhere) still yields the declared types. Codes such as area and
-sector codes stay strings: '01000' must keep its leading zero and '31-33' is
-not a number.
+Inputs are read as Parquet with the declared schema handed to the reader, so
+no job is spent inferring it from file footers and columns are matched *by
+name*. The Parquet reader widens compatible physical types itself (an INT32
+count read as BIGINT, a FLOAT as DOUBLE) and fails loudly on incompatible
+ones instead of guessing. Codes such as area and sector codes stay strings:
+'01000' must keep its leading zero and '31-33' is not a number.
 """
 
 from __future__ import annotations
@@ -74,7 +75,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with the declared schema of ``name``."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet").select(schema.fieldNames())
 
 
 @dataclass(frozen=True)

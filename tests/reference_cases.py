@@ -55,6 +55,8 @@ CASES = {
     "geo_impact": (Q.geo_impact, impact_sql.GEO_IMPACT_SQL),
     "geo_sector_impact": (Q.geo_sector_impact, impact_sql.GEO_SECTOR_IMPACT_SQL),
     "weekly_sector_impact": (Q.weekly_sector_impact, impact_sql.WEEKLY_SECTOR_IMPACT_SQL),
+    "weekly_geo_impact": (Q.weekly_geo_impact, impact_sql.WEEKLY_GEO_IMPACT_SQL),
+    "geo_impact_local_rates": (Q.geo_impact_local_rates, impact_sql.GEO_IMPACT_LOCAL_RATES_SQL),
     "period_totals": (Q.period_totals, impact_sql.PERIOD_TOTALS_SQL),
     "labelled_rates": (Q.labelled_rates, impact_sql.LABELLED_RATES_SQL),
     "sector_report": (Q.sector_report, impact_sql.SECTOR_REPORT_SQL),

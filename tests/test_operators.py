@@ -27,6 +27,11 @@ def _one_column(spark, values, expr, ddl):
     return [r[0] for r in df.select(expr(F.col(df.columns[0]))).collect()]
 
 
+def _one_named_column(spark, values, expr, ddl):
+    df = spark.createDataFrame([(v,) for v in values], ddl)
+    return [r[0] for r in df.select(expr(df.columns[0])).collect()]
+
+
 def test_parse_mdy_layouts_and_bad_text(spark):
     cases = {
         "3/14/2020": date(2020, 3, 14),
@@ -50,7 +55,14 @@ def test_parse_mdy_layouts_and_bad_text(spark):
 def test_range_recode_bounds_are_inclusive_and_gaps_are_null(spark):
     codes = [170, 290, 300, 770, 771, 7570, 7580, 9890, 9920, 0, None]
     expected = ["11", "11", None, "23", None, "55", "56", "92", None, None, None]
-    assert _one_column(spark, codes, lambda c: range_recode(c, INDUSTRY_SECTOR_RANGES), "c int") == expected
+    assert _one_named_column(spark, codes, lambda c: range_recode(c, INDUSTRY_SECTOR_RANGES), "c int") == expected
+
+
+def test_range_recode_first_range_wins_and_quotes_names(spark):
+    ranges = ((1, 10, "low"), (5, 20, "it's"), (30, 30, "one"))
+    codes = [1, 5, 11, 20, 30, 31, None]
+    expected = ["low", "low", "it's", "it's", "one", None, None]
+    assert _one_named_column(spark, codes, lambda c: range_recode(c, ranges), "`odd name` int") == expected
 
 
 def test_formats_round_half_to_even(spark):
@@ -62,8 +74,9 @@ def test_formats_round_half_to_even(spark):
 
 def test_round_significant_gives_nearest_double(spark):
     values = [3483.9999999999995, 0.1 + 0.2, 0.0, -1234.56789012345, 123456789012.5]
-    got = _one_column(spark, values, round_significant, "x double")
+    got = _one_named_column(spark, values, round_significant, "x double")
     assert got == [3484.0, 0.3, 0.0, -1234.56789, 123456789000.0]
+    assert _one_named_column(spark, [None, 1e-12 / 3], round_significant, "x double") == [None, 3.33333333e-13]
 
 
 def test_strict_sum_is_null_when_any_part_is_null(spark):
@@ -211,3 +224,99 @@ def test_upsert_replaces_every_row_of_a_key_and_is_idempotent(spark):
     expected = sorted([("AA", W1, 1), ("BB", W2, 4), ("AA", W2, 9), ("CC", W2, 7)])
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in twice.collect()) == expected
+
+
+def _cumulative_cells(spark, rows):
+    return spark.createDataFrame(
+        rows,
+        "stateabb string, statename string, statefips int, sector string, sectorname string, ic double, emp double",
+    )
+
+
+def test_weekly_geo_impact_runs_losses_to_date_per_geography(spark):
+    panel = spark.createDataFrame(
+        [
+            ("AA", "A", 1, "11", W1, 10.0),
+            ("AA", "A", 1, "11", W2, 20.0),
+            ("AA", "A", 1, "22", W2, 5.0),
+            ("AA", "A", 1, "99", W2, 1000.0),
+            ("BB", "B", 2, "11", W2, None),
+            ("BB", "B", 2, "11", date(2020, 3, 28), 4.0),
+            ("CC", "C", 3, "11", date(2020, 3, 7), 50.0),
+        ],
+        "stateabb string, statename string, statefips int, sector string, endweek date, ic double",
+    )
+    coverage = spark.createDataFrame([("11", 0.5), ("22", 0.2), (None, 0.9)], "sector string, ephi_rate double")
+    got = {
+        (r.stateabb, r.endweek): (r.emp_change, r.ephi_change, r.ephi_change_to_date)
+        for r in impact.weekly_geo_impact(panel, coverage, W1).collect()
+    }
+    # sector 99 has no rate and drops; CC's week lies before the first week; a null week keeps
+    # every later running total null
+    assert got == {
+        ("AA", W1): (10.0, 5.0, 5.0),
+        ("AA", W2): (25.0, pytest.approx(11.0), pytest.approx(16.0)),
+        ("BB", W2): (None, None, None),
+        ("BB", date(2020, 3, 28)): (4.0, 2.0, None),
+    }
+
+
+def test_geo_impact_local_rates_uses_own_rate_only_with_enough_respondents(spark):
+    cells = _cumulative_cells(
+        spark,
+        [
+            ("AA", "A", 1, "11", "Farm", 100.0, 1000.0),
+            ("AA", "A", 1, "22", "Power", 10.0, 50.0),
+            ("BB", "B", 2, "11", "Farm", 40.0, 400.0),
+            ("BB", "B", 2, "33", "Other", 7.0, 70.0),
+        ],
+    )
+    # per (geography, sector): rated respondents, weight and covered weight
+    weights = spark.createDataFrame(
+        [
+            (1, "11", 30, 10.0, 8.0),
+            (1, "22", 29, 10.0, 1.0),
+            (2, "11", 50, 10.0, 0.0),
+            (2, "22", 40, 0.0, 0.0),
+            (3, "11", 5, 20.0, 12.0),
+            (3, "22", 5, 10.0, 9.0),
+        ],
+        "gestfips int, sector string, respondents long, weight double, covered_weight double",
+    )
+    national_11 = 20.0 / 40.0
+    national_22 = 10.0 / 20.0
+    got = {r.stateabb: r for r in impact.geo_impact_local_rates(cells, weights, 30).collect()}
+    assert set(got) == {"AA", "BB"}
+    aa, bb = got["AA"], got["BB"]
+    assert aa.emp_change == 110.0
+    assert aa.ephi_change == pytest.approx(100.0 * national_11 + 10.0 * national_22)
+    assert aa.ephi_change_local == pytest.approx(100.0 * 0.8 + 10.0 * national_22)
+    assert aa.ephi_change_difference == pytest.approx(aa.ephi_change_local - aa.ephi_change)
+    assert (aa.local_cells, aa.cells) == (1, 2)
+    # sector 33 has no national rate and drops; BB's own sector 11 rate is 0, and it is used
+    assert bb.emp_change == 40.0
+    assert bb.ephi_change == pytest.approx(40.0 * national_11)
+    assert bb.ephi_change_local == 0.0
+    assert (bb.local_cells, bb.cells) == (1, 1)
+
+
+def test_national_rates_from_geography_weights_match_direct_rates(spark):
+    # made-up respondents spread over three geographies, one of them holding most rows
+    rows = []
+    pid = 0
+    for geo, count in ((6, 60), (1, 7), (2, 3)):
+        for i in range(count):
+            pid += 1
+            industry = (170, 4070, 9370, 300)[i % 4]
+            rows.append((pid, pid, 1, geo, 2, 40, 1, industry, 1 + i % 2, 1 + (i * geo) % 2, 1.0 + i % 5))
+    persons = spark.createDataFrame(
+        rows,
+        "person_id long, h_seq long, pulineno int, gestfips int, prpertyp int, a_age int, a_sex int, "
+        "industry int, clwk int, hi int, marsupwt double",
+    )
+    direct = {r.sector: r.ephi_rate for r in survey.coverage_rates(persons, DEFAULT).collect()}
+    weights = survey.coverage_weights_by_geo(persons, DEFAULT)
+    pooled = {r.sector: r.ephi_rate for r in survey.national_rates_from_geo(weights).collect()}
+    assert set(direct) == set(pooled)
+    for sector, rate in direct.items():
+        assert pooled[sector] == pytest.approx(rate, rel=1e-12)
