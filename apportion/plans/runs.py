@@ -84,11 +84,11 @@ def release_week_upsert(
     root = output_folder(spark, folder, out)
     table = f"{root}/headlines"
     m = ClaimsModel.from_folder(spark, folder, preset)
-    stage(m.headline_series, table)
+    stored = stage(m.headline_series, table)
     release = series.release_rows(m.inputs.advance_release, m.geos, preset.release_column, preset.release_week)
     keys = ("stateabb", "endweek")
-    replace_table(spark, ingest.upsert(spark.read.parquet(table), release, keys), table)
-    return replace_table(spark, ingest.upsert(spark.read.parquet(table), release, keys), table)
+    once = replace_table(spark, ingest.upsert(stored, release, keys), table)
+    return replace_table(spark, ingest.upsert(once, release, keys), table)
 
 
 # survey ------------------------------------------------------------------

@@ -48,10 +48,11 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
     Reading the stored table back ends the lineage there: later steps and
     retried tasks start from the saved files instead of recomputing the
-    plan that produced them.
+    plan that produced them. The table is read with the schema it was
+    written with, so no job is spent inferring it again.
     """
     write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return read_saved(df.sparkSession, path, df.schema)
 
 
 def reuse_or_stage(spark: SparkSession, path: str, build) -> DataFrame:
@@ -69,7 +70,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     the overwrite are recomputed from the checkpoint.
     """
     write_table(df.checkpoint(eager=True), path)
-    return spark.read.parquet(path)
+    return read_saved(spark, path, df.schema)
 
 
 def write_csv_file(df: DataFrame, path: str, order: Sequence[str]) -> None:
