@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -59,8 +59,10 @@ def test_allocation_conserves_each_headline(spark, cell_map, rate_map, heads):
     totals = defaultdict(float)
     for g, w, _, h, ic in rows:
         totals[(g, w, h)] += ic
+    # every headline row is allocated on its own, so identical rows add up separately
+    copies = Counter(heads)
     for (g, w, h), total in totals.items():
-        assert total == pytest.approx(h, rel=1e-9, abs=1e-6)
+        assert total == pytest.approx(h * copies[(g, w, h)], rel=1e-9, abs=1e-6)
     reachable = {(g, w) for (g, k) in cell_map for (w, k2) in rate_map if k == k2}
     assert {(g, w) for g, w, _ in heads if (g, w) in reachable} == {(g, w) for g, w, *_ in rows}
 
