@@ -1,11 +1,14 @@
 """Survey microdata delivered as many (optionally zipped) Stata files, read in parallel.
 
 Spark lists the files and loads each one's bytes with the ``binaryFile``
-source, which works on any file system Spark can read. Files are spread so
-that each gets its own task; on the executors ``pandas.read_stata`` decodes
-a file in bounded chunks, and every chunk is cast to the declared schema
-before it returns to the JVM as an Arrow batch. Stata missing values
-become nulls.
+source, which works on any file system Spark can read. Spark's own file
+splitting decides the tasks: a file is never split, a file larger than the
+split size (``spark.sql.files.maxPartitionBytes``) gets a task of its own,
+and small files share a task up to that size. File bytes are therefore read
+once where they lie and never shuffled. On the executors
+``pandas.read_stata`` decodes each file in bounded chunks, and every chunk
+is cast to the declared schema before it returns to the JVM as an Arrow
+batch. Stata missing values become nulls.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ZIP_MAGIC = b"PK\x03\x04"
@@ -90,18 +92,15 @@ def read_stata_files(
     glob: str | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """One typed table from every Stata file under ``path``, one task per file.
+    """One typed table from every Stata file under ``path``, decoded where the files are read.
 
-    ``glob`` limits the files read (for example ``*.zip``). Listing the
-    files reads no content; their count sets the number of decode tasks.
+    ``glob`` limits the files read (for example ``*.zip``).
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path)
-    n_files = files.select("path").count()
-    spread = files.select("path", "content").repartitionByRange(max(n_files, 1), F.col("path"))
-    return spread.select("content").mapInPandas(decode_files(schema, chunk_rows), schema)
+    return files.select("content").mapInPandas(decode_files(schema, chunk_rows), schema)
 
 
 def ingest_stata_files(

@@ -50,7 +50,11 @@ def test_reads_every_file_with_nulls_and_declared_types(spark, tmp_path):
             weight = None if np.isnan(r.marsupwt) else float(r.marsupwt)
             expected.append((int(r.person_id), hi, weight, None))
     assert got == sorted(expected)
-    assert df.rdd.getNumPartitions() == 4
+    # files are decoded in the tasks that read them: no shuffle of file bytes,
+    # and the files are still spread over more than one task
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert df.rdd.getNumPartitions() > 1
 
 
 def test_glob_limits_files(spark, tmp_path):
