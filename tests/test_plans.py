@@ -34,3 +34,16 @@ def test_survey_and_claims_scans_prune_columns(spark, small):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan
     assert all("h_seq" not in s and "a_sex" not in s for s in scan)
+
+
+def _formatted(df) -> str:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_filters_reach_the_parquet_scans(spark, small):
+    survey_scan = _formatted(CASES["coverage_rates"][0](spark, small))
+    pushed = [line for line in survey_scan.splitlines() if line.startswith("PushedFilters")]
+    assert any("In(prpertyp, [2,3])" in p and "GreaterThan(industry,0)" in p and "In(clwk, [1,2])" in p for p in pushed)
+    donor_scan = _formatted(CASES["donor_panel"][0](spark, small))
+    pushed = [line for line in donor_scan.splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(endweek,2020-03-14)" in p and "LessThanOrEqual(endweek,2020-05-02)" in p for p in pushed)
