@@ -107,6 +107,8 @@ class Preset:
     late_after_days: int = 8
     # how long a stream keeps waiting for a week's late rows
     stream_lateness: str = "70 days"
+    # random groups a streamed row's copies are spread over before they meet
+    stream_copy_groups: int = 16
 
     @property
     def modelled_weeks(self) -> tuple[date, ...]:

@@ -4,7 +4,9 @@ Report rows land as Parquet files in a folder and are read as a stream.
 Reloaded reports arrive as identical rows (same load time included), so
 de-duplication keyed on the whole row, with the load time as event time,
 counts each row once; the watermark bounds the de-duplication state to the
-rows loaded within the allowed lateness. Rows may report a week up to ten
+rows loaded within the allowed lateness. De-duplication runs in two steps:
+first within a few random groups per row, then on the row alone, so that a
+row reloaded very often is spread over several tasks before its copies meet. Rows may report a week up to ten
 weeks after it ended; as the result is one row per distinct report row and
 not a per-week aggregate, late weeks are simply appended when they arrive.
 
@@ -45,10 +47,17 @@ def streaming_headlines(reports: DataFrame, preset: Preset = DEFAULT) -> DataFra
     Same result as the batch ``headline_series`` once every row has arrived.
     """
     loaded = F.col("loaded_at").cast("timestamp")
+    keys = [*REPORT_COLUMNS, "_loaded"]
+    # copies of one row are first de-duplicated within a few random groups,
+    # so a row reloaded very often does not send all its copies to one task;
+    # the second step then sees at most that many copies of each row
+    spread = (F.rand() * preset.stream_copy_groups).cast("int")
     return (
         reports.withColumn("_loaded", loaded)
         .withWatermark("_loaded", preset.stream_lateness)
-        .dropDuplicates([*REPORT_COLUMNS, "_loaded"])
+        .withColumn("_group", spread)
+        .dropDuplicates([*keys, "_group"])
+        .dropDuplicates(keys)
         .withColumn("endweek", parse_mdy("rptdate"))
         .where(F.col("endweek") >= date_lit(preset.first_week))
         .select(

@@ -51,3 +51,18 @@ def test_stream_equals_batch_after_restart_and_reload(spark, tmp_path):
     assert streamed == sorted((tuple(r) for r in batch.collect()), key=str)
     assert first == 2
     assert ("BB", date(2020, 3, 14), None) in streamed and ("BB", date(2020, 3, 14), 25) in streamed
+
+
+def test_hot_reloaded_row_counts_once_within_and_across_batches(spark, tmp_path):
+    landing, table, checkpoint = tmp_path / "landing", str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    hot = _report("AA", "3/14/2020", 10, 1, datetime(2020, 3, 19, 8))
+    others = [_report("BB", "3/14/2020", 20, 0, datetime(2020, 3, 19, 9)), LATE[0]]
+    _land(spark, [hot] * 300 + others, str(landing / "b0"))
+    _land(spark, [hot] * 50, str(landing / "b1"))
+    start_headline_stream(spark, f"{landing}/*/*.parquet", table, checkpoint, files_per_batch=1).awaitTermination()
+    streamed = sorted(
+        (tuple(r) for r in spark.read.parquet(table).select("stateabb", "endweek", "ic_headline").collect()), key=str
+    )
+    assert streamed == sorted(
+        [("AA", date(2020, 3, 14), 11), ("BB", date(2020, 3, 14), 20), ("AA", date(2020, 3, 21), 32)], key=str
+    )
