@@ -22,18 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apportion.config import DEFAULT, Preset
 from apportion.operators import allocation, dimensions, donors, impact, report, series, survey
-from apportion.sources.tables import ClaimsInputs
+from apportion.sources.tables import ClaimsInputs, FolderInputs
 
 
 @dataclass
 class ClaimsModel:
-    inputs: ClaimsInputs
+    inputs: ClaimsInputs | FolderInputs
     preset: Preset = field(default=DEFAULT)
     coverage_override: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, preset: Preset = DEFAULT) -> ClaimsModel:
-        return cls(ClaimsInputs.from_folder(spark, folder), preset)
+        return cls(FolderInputs(spark, folder), preset)
 
     # dimensions -------------------------------------------------------
     @cached_property

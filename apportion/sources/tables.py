@@ -96,6 +96,25 @@ class ClaimsInputs:
         return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})
 
 
+class FolderInputs:
+    """The raw tables of one run in a folder, each read the first time it is used.
+
+    Offers the same attributes as ``ClaimsInputs``; a query that needs two
+    of the tables never opens the other five.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        table = read_table(self._spark, self._folder, name)
+        setattr(self, name, table)
+        return table
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export of table ``name`` (header row, ``NA`` or empty for missing).
 
