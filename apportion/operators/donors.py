@@ -100,3 +100,44 @@ def donor_vs_weekly_totals(donors: DataFrame, weekly_totals: DataFrame) -> DataF
         "ic_headline",
         ratio("ic_detail", "ic_headline").alias("ratio"),
     )
+
+
+def donor_headline_share(
+    headlines: DataFrame, panel: DataFrame, anchor: date, targets: Sequence[date]
+) -> DataFrame:
+    """Per headline week, the share of national headline claims from the rate donors.
+
+    The donors of a week are the geographies with detail rows in the donor
+    panel for the week its rates come from: the week itself, or ``anchor``
+    for the weeks in ``targets`` that reuse the anchor week's rates. Null
+    headlines are skipped; the share is null when the week's total is 0.
+    A low share means the pooled rates rest on a small part of the claims.
+
+    Headline rows are first reduced to one row per geography and week, so
+    the weekly totals are a second aggregate over a table the size of the
+    geographies times the weeks.
+    """
+    basis = F.when(F.col("endweek").isin(*[date_lit(t) for t in targets]), date_lit(anchor)).otherwise(
+        F.col("endweek")
+    )
+    donors = panel.select("stateabb", F.col("endweek").alias("_basis"), F.lit(True).alias("_donor")).distinct()
+    per_geo = (
+        headlines.groupBy("stateabb", "endweek")
+        .agg(F.sum("ic_headline").alias("ic_headline"))
+        .withColumn("_basis", basis)
+        .join(donors, ["stateabb", "_basis"], "left")
+    )
+    donor = F.coalesce(F.col("_donor"), F.lit(False))
+    return per_geo.groupBy("endweek").agg(
+        F.sum("ic_headline").alias("ic_headline"),
+        F.sum(F.when(donor, F.col("ic_headline"))).alias("donor_headline"),
+        F.count("ic_headline").alias("geographies"),
+        F.count(F.when(donor & F.col("ic_headline").isNotNull(), True)).alias("donors"),
+    ).select(
+        "endweek",
+        F.col("ic_headline").cast("bigint").alias("ic_headline"),
+        F.col("donor_headline").cast("bigint").alias("donor_headline"),
+        ratio("donor_headline", "ic_headline").alias("donor_share"),
+        "geographies",
+        "donors",
+    )

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the donor panel and pooled-rate queries."""
 
-from apportion.operators.series_sql import HEADLINE_SERIES_CTE, WEEKLY_HEADLINE_TOTALS_CTE
+from apportion.operators.series_sql import HEADLINE_SERIES_CTE, HEADLINES, WEEKLY_HEADLINE_TOTALS_CTE
 from apportion.operators.sql_text import published, strict_sum, with_ctes
 
 DONOR_PANEL_CTE = """donor_panel AS (
@@ -74,3 +74,24 @@ JOIN weekly_headline_totals w ON w.stateabb = d.stateabb AND w.endweek = d.endwe
     ),
     ["ic_detail", "ratio"],
 )
+
+DONOR_HEADLINE_SHARE_SQL = published(
+    with_ctes(
+        HEADLINES + [DONOR_PANEL_CTE],
+        """
+SELECT endweek, CAST(sum(ic_headline) AS BIGINT) AS ic_headline,
+       CAST(sum(ic_headline) FILTER (WHERE donor) AS BIGINT) AS donor_headline,
+       sum(ic_headline) FILTER (WHERE donor) / NULLIF(CAST(sum(ic_headline) AS DOUBLE), 0) AS donor_share,
+       count(ic_headline) AS geographies,
+       count(*) FILTER (WHERE donor AND ic_headline IS NOT NULL) AS donors
+FROM (SELECT h.stateabb, h.endweek, h.ic_headline,
+             EXISTS (SELECT 1 FROM donor_panel d
+                     WHERE d.stateabb = h.stateabb
+                       AND d.endweek = CASE WHEN h.endweek IN (DATE '2020-05-09', DATE '2020-05-16', DATE '2020-05-23')
+                                            THEN DATE '2020-05-02' ELSE h.endweek END) AS donor
+      FROM (SELECT stateabb, endweek, sum(ic_headline) AS ic_headline
+            FROM append_release GROUP BY stateabb, endweek) h)
+GROUP BY endweek""",
+    ),
+    ["donor_share"],
+)

@@ -155,6 +155,13 @@ def donor_vs_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rounded(donors.donor_vs_weekly_totals(m.inputs.donor_claims, weekly))
 
 
+def donor_headline_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each week's national headline claims from the geographies behind its rates."""
+    m = _model(spark, folder)
+    p = m.preset
+    return rounded(donors.donor_headline_share(m.headlines, m.donor_panel, p.carry_anchor, p.carry_targets))
+
+
 # allocation ------------------------------------------------------------
 def allocate_to_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Headlines spread over sectors in proportion to rate x employment."""

@@ -35,6 +35,7 @@ CASES = {
     "donor_panel_audit": (Q.donor_panel_audit, donors_sql.DONOR_PANEL_AUDIT_SQL),
     "donor_total_consistency": (Q.donor_total_consistency, donors_sql.DONOR_TOTAL_CONSISTENCY_SQL),
     "donor_vs_weekly_totals": (Q.donor_vs_weekly_totals, donors_sql.DONOR_VS_WEEKLY_TOTALS_SQL),
+    "donor_headline_share": (Q.donor_headline_share, donors_sql.DONOR_HEADLINE_SHARE_SQL),
     "geo_headlines": (Q.geo_headlines, allocation_sql.GEO_HEADLINES_SQL),
     "headline_claims_rate": (Q.headline_claims_rate, allocation_sql.HEADLINE_CLAIMS_RATE_SQL),
     "allocate_to_totals": (Q.allocate_to_totals, allocation_sql.ALLOCATE_TO_TOTALS_SQL),

@@ -320,3 +320,28 @@ def test_national_rates_from_geography_weights_match_direct_rates(spark):
     assert set(direct) == set(pooled)
     for sector, rate in direct.items():
         assert pooled[sector] == pytest.approx(rate, rel=1e-12)
+
+
+def test_donor_headline_share_uses_the_rate_week_of_carried_weeks(spark):
+    anchor, later = date(2020, 5, 2), date(2020, 5, 9)
+    headlines = spark.createDataFrame(
+        [
+            ("AA", W1, 30),
+            ("AA", W1, 10),
+            ("BB", W1, 60),
+            ("CC", W1, None),
+            ("AA", later, 5),
+            ("BB", later, 15),
+        ],
+        "stateabb string, endweek date, ic_headline bigint",
+    )
+    # AA reports detail in W1 and in the anchor week, BB only in W1, CC in W1 with no headline
+    panel = spark.createDataFrame(
+        [("AA", W1, "11"), ("AA", W1, "22"), ("BB", W1, "11"), ("CC", W1, "11"), ("AA", anchor, "11")],
+        "stateabb string, endweek date, sector string",
+    )
+    got = {r.endweek: tuple(r)[1:] for r in donors.donor_headline_share(headlines, panel, anchor, (later,)).collect()}
+    assert got == {
+        W1: (100, 100, 1.0, 2, 2),
+        later: (20, 5, 0.25, 2, 1),
+    }
