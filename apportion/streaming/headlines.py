@@ -28,6 +28,7 @@ from apportion.operators.series import headline_value
 from apportion.sources.tables import SCHEMAS, conform
 
 REPORT_COLUMNS = tuple(f.name for f in SCHEMAS["weekly_claims"].fields)
+COPY_GROUP_SEED = 20200314
 
 
 def report_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,8 +51,10 @@ def streaming_headlines(reports: DataFrame, preset: Preset = DEFAULT) -> DataFra
     keys = [*REPORT_COLUMNS, "_loaded"]
     # copies of one row are first de-duplicated within a few random groups,
     # so a row reloaded very often does not send all its copies to one task;
-    # the second step then sees at most that many copies of each row
-    spread = (F.rand() * preset.stream_copy_groups).cast("int")
+    # the second step then sees at most that many copies of each row. The
+    # generator is seeded per partition, so a task run again over the same
+    # file split draws the same groups and a retried shuffle loses no row.
+    spread = (F.rand(seed=COPY_GROUP_SEED) * preset.stream_copy_groups).cast("int")
     return (
         reports.withColumn("_loaded", loaded)
         .withWatermark("_loaded", preset.stream_lateness)
