@@ -47,3 +47,19 @@ def test_filters_reach_the_parquet_scans(spark, small):
     donor_scan = _formatted(CASES["donor_panel"][0](spark, small))
     pushed = [line for line in donor_scan.splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(endweek,2020-03-14)" in p and "LessThanOrEqual(endweek,2020-05-02)" in p for p in pushed)
+
+
+def test_folder_inputs_open_only_the_tables_a_query_uses(spark, small):
+    from apportion.plans.model import ClaimsModel
+
+    model = ClaimsModel.from_folder(spark, small)
+    model.headline_series.columns
+    assert set(vars(model.inputs)) - {"_spark", "_folder"} == {"weekly_claims"}
+    model.exposure.columns
+    assert set(vars(model.inputs)) - {"_spark", "_folder"} == {"weekly_claims", "area_employment", "geo_codes"}
+    try:
+        model.inputs.no_such_table
+    except AttributeError:
+        pass
+    else:
+        raise AssertionError("unknown table names must raise AttributeError")
