@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from apportion.plans.model import ClaimsModel
 from reference_cases import CASES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -50,16 +51,10 @@ def test_filters_reach_the_parquet_scans(spark, small):
 
 
 def test_folder_inputs_open_only_the_tables_a_query_uses(spark, small):
-    from apportion.plans.model import ClaimsModel
-
     model = ClaimsModel.from_folder(spark, small)
     model.headline_series.columns
     assert set(vars(model.inputs)) - {"_spark", "_folder"} == {"weekly_claims"}
     model.exposure.columns
     assert set(vars(model.inputs)) - {"_spark", "_folder"} == {"weekly_claims", "area_employment", "geo_codes"}
-    try:
+    with pytest.raises(AttributeError):
         model.inputs.no_such_table
-    except AttributeError:
-        pass
-    else:
-        raise AssertionError("unknown table names must raise AttributeError")
