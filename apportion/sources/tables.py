@@ -4,7 +4,10 @@ Inputs are read as Parquet with the declared schema handed to the reader, so
 no job is spent inferring it from file footers and columns are matched *by
 name*. The Parquet reader widens compatible physical types itself (an INT32
 count read as BIGINT, a FLOAT as DOUBLE) and fails loudly on incompatible
-ones instead of guessing. Codes such as area and sector codes stay strings:
+ones instead of guessing. A column missing from a file reads as null, as
+Spark does for any declared schema; the data checks (the weekly-report
+quarantine, the donor audit, the allocation balance check) surface the
+rows that become unusable. Codes such as area and sector codes stay strings:
 '01000' must keep its leading zero and '31-33' is not a number.
 """
 
