@@ -127,3 +127,16 @@ def test_csv_scan_types_columns_by_name(spark, small, tmp_path):
     back = read_csv_table(spark, path, "area_employment")
     assert back.schema == table.schema
     assert not rows_match(_rows(back), _rows(table))
+
+
+def test_parquet_read_widens_types_and_reads_missing_columns_as_null(spark, small, tmp_path):
+    # a delivery whose employment is stored as float and whose sector column was dropped
+    raw = spark.read.parquet(os.path.join(small, "area_employment.parquet"))
+    drifted = raw.select("area_fips", F.col("emp").cast("float").alias("emp"))
+    drifted.write.parquet(str(tmp_path / "area_employment.parquet"))
+    got = read_table(spark, str(tmp_path), "area_employment")
+    assert got.schema.simpleString() == "struct<area_fips:string,industry_code:string,emp:double>"
+    rows = got.collect()
+    assert len(rows) == raw.count()
+    assert all(r.industry_code is None for r in rows)
+    assert sum(r.emp is not None for r in rows) == raw.where(F.col("emp").isNotNull()).count()
