@@ -50,7 +50,8 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= EXHAUSTIVE_UP_TO:
         splits = [c for n in range(1, languages) for c in combinations(range(languages), n) if 0 in c]
-        return np.array([[1 if row in c else -1 for c in splits] for row in range(languages)]).reshape(languages, -1)
+        bits = [1 if row in side else -1 for row in range(languages) for side in splits]
+        return np.array(bits, int).reshape(languages, len(splits))
     draw, best = np.random.default_rng(0), None
     for _ in range(100):
         code = draw.permuted(np.tile(np.resize([1, -1], languages), (10 * int(np.ceil(np.log2(languages))), 1)), axis=1).T
