@@ -50,7 +50,8 @@ def saturdays(first: date, last: date) -> tuple[date, ...]:
 class Preset:
     """Constants of one allocation and impact run.
 
-    The defaults describe the 2020 spring run: headlines from the week
+    The defaults describe a 2020 spring run over geographies with invented
+    codes; ``UNITED_STATES`` has the real ones. Headlines from the week
     ending 14 March, donor detail through 2 May carried forward to the
     advance release week of 23 May, and cumulation from 21 March.
     """
@@ -98,9 +99,9 @@ class Preset:
     total_label: str = "All industries"
     # geography shown under a display name: (code, template for its name)
     display_alias: tuple[int, str] = (1, "The {}")
-    # a geography's own sector coverage rate is used only with at least
-    # this many rated respondents behind it
-    local_rate_min_respondents: int = 30
+    # respondents at which a geography's own sector coverage rate and the
+    # national rate weigh the same
+    local_rate_even_respondents: int = 30
 
     # data-quality checks
     balance_tolerance: float = 1e-6
@@ -117,3 +118,8 @@ class Preset:
 
 
 DEFAULT = Preset()
+
+# The same run over the states by their FIPS codes: Wyoming and New Mexico
+# report no usable detail, New York reports utilities and construction as
+# one sector, and the Virgin Islands are shown without their prefix.
+UNITED_STATES = Preset(excluded_donors=(56, 35), combined_geo=36, display_alias=(78, "Virgin Islands"))

@@ -110,21 +110,3 @@ def format_count(x: ColumnLike) -> Column:
 def format_percent(x: ColumnLike) -> Column:
     """Fraction as a percentage with one decimal, rounded half to even, and '%'."""
     return F.concat(F.format_number(col(x).cast("double") * 100, 1), F.lit("%"))
-
-
-def round_significant(name: str, digits: int = 9) -> Column:
-    """Round double column ``name`` to ``digits`` significant digits.
-
-    Sums of the same values in a different order can differ in the last
-    bits; rounding published figures makes repeated runs and other engines
-    print the same numbers. The power of ten of the last kept digit is
-    ``e``; dividing by an exact power of ten (rather than multiplying by its
-    inexact inverse) gives the double nearest to the rounded decimal.
-    """
-    x = quoted(name)
-    e = f"(floor(log10(abs({x}))) - {int(digits) - 1})"
-    return F.expr(
-        f"CASE WHEN {x} = 0 THEN 0.0 "
-        f"WHEN {e} < 0 THEN round({x} * power(10.0, -{e}), 0) / power(10.0, -{e}) "
-        f"ELSE round({x} / power(10.0, {e}), 0) * power(10.0, {e}) END"
-    )

@@ -58,11 +58,14 @@ def exposure_rates(exposure: DataFrame, rates: DataFrame, geo: str = "stateabb")
     )
 
 
-def allocate_to_totals(headlines: DataFrame, exposure: DataFrame, rates: DataFrame) -> DataFrame:
+def allocate_to_totals(
+    headlines: DataFrame, exposure: DataFrame, rates: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Allocate each headline row over its geography's sectors in proportion to rate x employment.
 
     ``headlines`` (stateabb, endweek, ic_headline), ``exposure`` (stateabb,
     sector, emp) and ``rates`` (endweek, sector, basis_shock_industry).
+    ``keep`` names further headline columns to carry along.
     Unmatched combinations drop; a sector without a rate leaves the sum.
     Division by zero gives null; a zero headline or zero employment gives
     zero claims when the denominator is positive.
@@ -71,7 +74,7 @@ def allocate_to_totals(headlines: DataFrame, exposure: DataFrame, rates: DataFra
     h = F.col("ic_headline").cast("double")
     share = ratio(F.col("basis_shock_industry") * h, F.col("_denominator"))
     return (
-        headlines.select("stateabb", "endweek", "ic_headline")
+        headlines.select("stateabb", "endweek", "ic_headline", *keep)
         .join(cells, ["stateabb", "endweek"], "inner")
         .withColumn("ic_share_emp", share)
         .withColumn("ic", F.col("ic_share_emp") * F.col("emp"))
@@ -85,6 +88,7 @@ def allocate_to_totals(headlines: DataFrame, exposure: DataFrame, rates: DataFra
             "ic_share_emp",
             "ic",
             ratio("ic", "ic_headline").alias("ic_share_sumic"),
+            *keep,
         )
     )
 
@@ -162,24 +166,27 @@ def replace_combined(panel: DataFrame, split: DataFrame, geo: int, code: str) ->
 
 
 def prediction_panel(
-    allocated: DataFrame,
+    headlines: DataFrame,
+    exposure: DataFrame,
+    rates: DataFrame,
     geos: DataFrame,
-    headlines_with_totals: DataFrame,
     sectors: DataFrame,
 ) -> DataFrame:
     """The twelve-column allocated panel with names and total employment.
 
-    All joins are inner and keep every match. Names are joined after the
+    All joins are inner and keep every match. A week that a geography lists
+    n times has n headline rows, and each of them counts n times, because
+    total employment belongs to every one; counting the rows with a window
+    does this in the one pass over the headlines. Names are joined after the
     allocation window so that its shuffle carries only keys and measures;
     the sector names are a bounded list and are broadcast.
     """
+    listed = F.count(F.lit(1)).over(Window.partitionBy("stateabb", "endweek"))
+    allocated = allocate_to_totals(headlines.withColumn("_listed", listed), exposure, rates, keep=("_listed",))
     return (
-        allocated.join(geos.select("stateabb", "statename", "statefips"), "stateabb", "inner")
-        .join(
-            headlines_with_totals.select("stateabb", "endweek", "emp_state_total"),
-            ["stateabb", "endweek"],
-            "inner",
-        )
+        allocated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_listed"))))
+        .join(geos.select("stateabb", "statename", "statefips"), "stateabb", "inner")
+        .join(exposure_totals(exposure), "stateabb", "inner")
         .join(F.broadcast(sectors), "sector", "inner")
         .select(
             "stateabb",

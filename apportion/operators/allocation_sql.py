@@ -9,7 +9,7 @@ duplicate headline rows are handled.
 from apportion.operators.dimensions_sql import EXPOSURE_TABLE_CTE, EXPOSURE_TOTALS_CTE
 from apportion.operators.donors_sql import DONOR_PANEL_CTE, POOLED_RATES_CTE, RATES, SECTOR_DIMENSION_CTE
 from apportion.operators.series_sql import HEADLINES
-from apportion.operators.sql_text import published, strict_sum, with_ctes
+from apportion.operators.sql_text import strict_sum, with_ctes
 
 GEO_HEADLINES_CTE = """geo_headlines AS (
   SELECT t.stateabb, t.emp_state_total, h.endweek, h.ic_headline
@@ -50,28 +50,19 @@ PANEL = ALLOCATION + [SECTOR_DIMENSION_CTE, PREDICTION_PANEL_CTE]
 
 _PANEL_DOUBLES = ["ic", "ic_share_sumic", "ic_headline", "emp", "ic_share_emp", "emp_state_total"]
 
-GEO_HEADLINES_SQL = published(
-    with_ctes(HEADLINES + [EXPOSURE_TABLE_CTE, EXPOSURE_TOTALS_CTE, GEO_HEADLINES_CTE], "SELECT * FROM geo_headlines"),
-    ["emp_state_total"],
-)
+GEO_HEADLINES_SQL = with_ctes(HEADLINES + [EXPOSURE_TABLE_CTE, EXPOSURE_TOTALS_CTE, GEO_HEADLINES_CTE], "SELECT * FROM geo_headlines")
 
-HEADLINE_CLAIMS_RATE_SQL = published(
-    with_ctes(
-        HEADLINES + [EXPOSURE_TABLE_CTE, EXPOSURE_TOTALS_CTE, GEO_HEADLINES_CTE],
-        """
+HEADLINE_CLAIMS_RATE_SQL = with_ctes(
+    HEADLINES + [EXPOSURE_TABLE_CTE, EXPOSURE_TOTALS_CTE, GEO_HEADLINES_CTE],
+    """
 SELECT stateabb, endweek, ic_headline, emp_state_total,
        CAST(ic_headline AS DOUBLE) / NULLIF(emp_state_total, 0) AS claims_rate
 FROM geo_headlines""",
-    ),
-    ["emp_state_total", "claims_rate"],
 )
 
-ALLOCATE_TO_TOTALS_SQL = published(
-    with_ctes(ALLOCATION, "SELECT * FROM allocate_to_totals"),
-    ["emp", "basis_shock_industry", "ic_share_emp", "ic", "ic_share_sumic"],
-)
+ALLOCATE_TO_TOTALS_SQL = with_ctes(ALLOCATION, "SELECT * FROM allocate_to_totals")
 
-PREDICTION_PANEL_SQL = published(with_ctes(PANEL, "SELECT * FROM prediction_panel"), _PANEL_DOUBLES)
+PREDICTION_PANEL_SQL = with_ctes(PANEL, "SELECT * FROM prediction_panel")
 
 SPLIT_COMBINED_CTE = f"""split_terms AS (
   SELECT d.stateabb, d.statename, d.statefips, d.endweek, d.ic AS combined, e.sector, e.emp, r.basis_shock_industry
@@ -95,25 +86,21 @@ split_combined AS (
 
 SPLIT = HEADLINES + [EXPOSURE_TABLE_CTE, EXPOSURE_TOTALS_CTE, GEO_HEADLINES_CTE, DONOR_PANEL_CTE, POOLED_RATES_CTE, SPLIT_COMBINED_CTE]
 
-SPLIT_COMBINED_SQL = published(with_ctes(SPLIT, "SELECT * FROM split_combined"), _PANEL_DOUBLES)
+SPLIT_COMBINED_SQL = with_ctes(SPLIT, "SELECT * FROM split_combined")
 
-REPLACE_COMBINED_SQL = published(
-    with_ctes(
-        SPLIT,
-        """
+REPLACE_COMBINED_SQL = with_ctes(
+    SPLIT,
+    """
 SELECT stateabb, statename, statefips, sector, sectorname, endweek, ic, ic_share_sumic, ic_headline, emp,
        ic_share_emp, emp_state_total
 FROM donor_panel WHERE NOT (statefips = 5 AND sector = '22-23')
 UNION ALL
 SELECT * FROM split_combined""",
-    ),
-    _PANEL_DOUBLES,
 )
 
-ALLOCATION_BALANCE_CHECK_SQL = published(
-    with_ctes(
-        ALLOCATION,
-        f"""
+ALLOCATION_BALANCE_CHECK_SQL = with_ctes(
+    ALLOCATION,
+    f"""
 SELECT h.stateabb, h.endweek, h.ic_headline, a.ic_allocated, coalesce(a.sectors, 0) AS sectors,
        abs(a.ic_allocated - h.ic_headline) <= 1e-6 * greatest(1.0, abs(h.ic_headline)) AS balanced
 FROM (SELECT stateabb, endweek, CAST({strict_sum('ic_headline')} AS BIGINT) AS ic_headline
@@ -121,25 +108,19 @@ FROM (SELECT stateabb, endweek, CAST({strict_sum('ic_headline')} AS BIGINT) AS i
 LEFT JOIN (SELECT stateabb, endweek, {strict_sum('ic')} AS ic_allocated, count(*) AS sectors
            FROM allocate_to_totals GROUP BY ALL) a
   ON a.stateabb = h.stateabb AND a.endweek = h.endweek""",
-    ),
-    ["ic_allocated"],
 )
 
-DONOR_FIT_CHECK_SQL = published(
-    with_ctes(
-        ALLOCATION,
-        """
+DONOR_FIT_CHECK_SQL = with_ctes(
+    ALLOCATION,
+    """
 SELECT d.stateabb, d.sector, d.endweek, d.ic AS ic_reported, a.ic AS ic_allocated, a.ic - d.ic AS error
 FROM donor_panel d
 JOIN allocate_to_totals a ON a.stateabb = d.stateabb AND a.sector = d.sector AND a.endweek = d.endweek""",
-    ),
-    ["ic_reported", "ic_allocated", "error"],
 )
 
-NATIONAL_WEEKLY_CLAIMS_SQL = published(
-    with_ctes(
-        PANEL,
-        """
+NATIONAL_WEEKLY_CLAIMS_SQL = with_ctes(
+    PANEL,
+    """
 SELECT h.endweek, h.ic_headline, h.geographies, coalesce(p.ic_allocated, 0.0) AS ic_allocated,
        h.endweek IN (SELECT endweek FROM carry_forward_rates) AS rates_known
 FROM (SELECT endweek, CAST(sum(ic_headline) AS BIGINT) AS ic_headline,
@@ -147,6 +128,4 @@ FROM (SELECT endweek, CAST(sum(ic_headline) AS BIGINT) AS ic_headline,
       FROM append_release GROUP BY endweek) h
 LEFT JOIN (SELECT endweek, sum(ic) AS ic_allocated FROM prediction_panel GROUP BY endweek) p
   ON p.endweek = h.endweek""",
-    ),
-    ["ic_allocated"],
 )

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the dimension queries."""
 
-from apportion.operators.sql_text import published, strict_sum, with_ctes
+from apportion.operators.sql_text import strict_sum, with_ctes
 
 _DIGITS = r"\s*[+-]?[0-9]+\s*"
 
@@ -34,9 +34,7 @@ WHERE regexp_full_match(state_code, '{_DIGITS}') AND TRY_CAST(trim(state_code) A
 GROUP BY 1
 HAVING count(DISTINCT state_name) >= 2 OR count(DISTINCT state) >= 2"""
 
-EXPOSURE_TABLE_SQL = published(
-    with_ctes([GEO_DIMENSION_CTE, EXPOSURE_TABLE_CTE], "SELECT * FROM exposure_table"), ["emp"]
-)
+EXPOSURE_TABLE_SQL = with_ctes([GEO_DIMENSION_CTE, EXPOSURE_TABLE_CTE], "SELECT * FROM exposure_table")
 
 EXPOSURE_GRID_GAPS_SQL = with_ctes(
     [GEO_DIMENSION_CTE, EXPOSURE_TABLE_CTE],

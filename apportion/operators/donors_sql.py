@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the donor panel and pooled-rate queries."""
 
 from apportion.operators.series_sql import HEADLINE_SERIES_CTE, HEADLINES, WEEKLY_HEADLINE_TOTALS_CTE
-from apportion.operators.sql_text import published, strict_sum, with_ctes
+from apportion.operators.sql_text import strict_sum, with_ctes
 
 DONOR_PANEL_CTE = """donor_panel AS (
   SELECT * FROM donor_claims
@@ -25,13 +25,11 @@ RATES = [DONOR_PANEL_CTE, POOLED_RATES_CTE, CARRY_FORWARD_RATES_CTE]
 
 _PANEL_DOUBLES = ["ic", "ic_share_sumic", "ic_headline", "emp", "ic_share_emp", "emp_state_total"]
 
-DONOR_PANEL_SQL = published(with_ctes([DONOR_PANEL_CTE], "SELECT * FROM donor_panel"), _PANEL_DOUBLES)
+DONOR_PANEL_SQL = with_ctes([DONOR_PANEL_CTE], "SELECT * FROM donor_panel")
 
-POOLED_RATES_SQL = published(
-    with_ctes([DONOR_PANEL_CTE, POOLED_RATES_CTE], "SELECT * FROM pooled_rates"), ["basis_shock_industry"]
-)
+POOLED_RATES_SQL = with_ctes([DONOR_PANEL_CTE, POOLED_RATES_CTE], "SELECT * FROM pooled_rates")
 
-CARRY_FORWARD_RATES_SQL = published(with_ctes(RATES, "SELECT * FROM carry_forward_rates"), ["basis_shock_industry"])
+CARRY_FORWARD_RATES_SQL = with_ctes(RATES, "SELECT * FROM carry_forward_rates")
 
 SECTOR_DIMENSION_SQL = with_ctes([DONOR_PANEL_CTE, SECTOR_DIMENSION_CTE], "SELECT * FROM sector_dimension")
 
@@ -53,32 +51,25 @@ FROM donor_claims
 WHERE sector NOT IN (SELECT industry_code FROM area_employment WHERE industry_code IS NOT NULL)
    OR ic IS NULL OR emp IS NULL OR emp = 0"""
 
-DONOR_TOTAL_CONSISTENCY_SQL = published(
-    """
+DONOR_TOTAL_CONSISTENCY_SQL = """
 SELECT stateabb, endweek, ic_sum, ic_headline, null_rows,
        coalesce(abs(ic_sum - ic_headline) <= 1e-6 * greatest(1.0, abs(ic_headline)), false) AS consistent
 FROM (SELECT stateabb, endweek, sum(ic) AS ic_sum, max(ic_headline) AS ic_headline,
              count(*) FILTER (WHERE ic IS NULL) AS null_rows
-      FROM donor_claims GROUP BY stateabb, endweek)""",
-    ["ic_sum", "ic_headline"],
-)
+      FROM donor_claims GROUP BY stateabb, endweek)"""
 
-DONOR_VS_WEEKLY_TOTALS_SQL = published(
-    with_ctes(
-        [HEADLINE_SERIES_CTE, WEEKLY_HEADLINE_TOTALS_CTE],
-        """
+DONOR_VS_WEEKLY_TOTALS_SQL = with_ctes(
+    [HEADLINE_SERIES_CTE, WEEKLY_HEADLINE_TOTALS_CTE],
+    """
 SELECT d.stateabb, d.endweek, d.ic_detail, w.ic_headline,
        d.ic_detail / NULLIF(CAST(w.ic_headline AS DOUBLE), 0) AS ratio
 FROM (SELECT stateabb, endweek, sum(ic) AS ic_detail FROM donor_claims GROUP BY ALL) d
 JOIN weekly_headline_totals w ON w.stateabb = d.stateabb AND w.endweek = d.endweek""",
-    ),
-    ["ic_detail", "ratio"],
 )
 
-DONOR_HEADLINE_SHARE_SQL = published(
-    with_ctes(
-        HEADLINES + [DONOR_PANEL_CTE],
-        """
+DONOR_HEADLINE_SHARE_SQL = with_ctes(
+    HEADLINES + [DONOR_PANEL_CTE],
+    """
 SELECT endweek, CAST(sum(ic_headline) AS BIGINT) AS ic_headline,
        CAST(sum(ic_headline) FILTER (WHERE donor) AS BIGINT) AS donor_headline,
        sum(ic_headline) FILTER (WHERE donor) / NULLIF(CAST(sum(ic_headline) AS DOUBLE), 0) AS donor_share,
@@ -92,6 +83,4 @@ FROM (SELECT h.stateabb, h.endweek, h.ic_headline,
       FROM (SELECT stateabb, endweek, sum(ic_headline) AS ic_headline
             FROM append_release GROUP BY stateabb, endweek) h)
 GROUP BY endweek""",
-    ),
-    ["donor_share"],
 )

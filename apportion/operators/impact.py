@@ -142,10 +142,11 @@ def geo_impact(
     """Result by geography: claims, losses and claims as a share of employment.
 
     The geography with code ``display_alias[0]`` is shown under the name
-    ``display_alias[1].format(name)``.
+    ``display_alias[1]``, in which ``{}`` stands for its own name.
     """
     alias_geo, template = display_alias
-    prefix, _, suffix = template.partition("{}")
+    prefix, placeholder, suffix = template.partition("{}")
+    alias = F.concat(F.lit(prefix), F.col("statename"), F.lit(suffix)) if placeholder else F.lit(template)
     cells = cumulative.join(
         F.broadcast(coverage.select("sector", "ephi_rate")), "sector", "inner"
     ).withColumn("ephi_change", F.col("ephi_rate") * F.col("ic"))
@@ -155,9 +156,7 @@ def geo_impact(
         strict_sum("emp").alias("emp"),
         F.max(F.col("statefips") == alias_geo).alias("_aliased"),
     )
-    name = F.when(
-        F.col("_aliased"), F.concat(F.lit(prefix), F.col("statename"), F.lit(suffix))
-    ).otherwise(F.col("statename"))
+    name = F.when(F.col("_aliased"), alias).otherwise(F.col("statename"))
     return by_geo.select(
         name.alias("statename"),
         "emp_change",
@@ -184,8 +183,8 @@ def weekly_geo_impact(panel: DataFrame, coverage: DataFrame, first_week: date) -
     Only sectors with a coverage rate count, as in the geography result, so
     the last week's ``ephi_change_to_date`` equals the geography's total
     losses. Sums are null when any term is null. The running total is a
-    window over one geography's weeks (a fixed span), partitioned like the
-    weekly aggregate, so it adds no shuffle and no large partition.
+    window over one geography's weeks (a fixed span), so its shuffle carries
+    one row per geography and week and no partition is large.
     """
     geo = ["statefips", "stateabb", "statename"]
     weekly = (
@@ -206,14 +205,15 @@ def weekly_geo_impact(panel: DataFrame, coverage: DataFrame, first_week: date) -
 
 
 def geo_impact_local_rates(
-    cumulative: DataFrame, geo_weights: DataFrame, min_respondents: int
+    cumulative: DataFrame, geo_weights: DataFrame, even_respondents: int
 ) -> DataFrame:
-    """Geography losses with the geography's own sector rates where its sample allows.
+    """Geography losses with the geography's own sector rates, as far as its sample supports them.
 
     ``geo_weights`` holds, per (gestfips, sector), the rated respondents,
-    their weight and covered weight. A cell uses its geography's own rate
-    when at least ``min_respondents`` respondents stand behind it and the
-    rate is known, and the national rate of its sector otherwise. National
+    their weight and covered weight. With n respondents behind it, a cell's own
+    rate weighs n / (n + ``even_respondents``) and the national rate of its
+    sector the rest, so one respondent more or less changes little. A cell
+    without a rate of its own takes the national one. National
     rates are summed from the same weights, so the respondent table is read
     once. Cells of sectors without a national rate drop, as in the
     geography result, whose losses ``ephi_change`` repeats here.
@@ -224,10 +224,10 @@ def geo_impact_local_rates(
     """
     national = national_rates_from_geo(geo_weights).select("sector", F.col("ephi_rate").alias("_national"))
     local = (
-        geo_weights.where(F.col("respondents") >= min_respondents)
-        .select(
+        geo_weights.select(
             F.col("gestfips").alias("statefips"),
             "sector",
+            (F.col("respondents") / (F.col("respondents") + even_respondents)).alias("_own_weight"),
             ratio("covered_weight", "weight").alias("_local"),
         )
         .where(F.col("_local").isNotNull())
@@ -235,7 +235,8 @@ def geo_impact_local_rates(
     cells = cumulative.join(F.broadcast(national), "sector", "inner").join(
         local, ["statefips", "sector"], "left"
     )
-    rate = F.coalesce(F.col("_local"), F.col("_national"))
+    blended = F.col("_own_weight") * F.col("_local") + (1 - F.col("_own_weight")) * F.col("_national")
+    rate = F.coalesce(blended, F.col("_national"))
     by_geo = cells.groupBy("statefips", "stateabb", "statename").agg(
         strict_sum("ic").alias("emp_change"),
         strict_sum(F.col("_national") * F.col("ic")).alias("ephi_change"),
@@ -256,6 +257,16 @@ def geo_impact_local_rates(
     )
 
 
+def compare_programmes(first: DataFrame, both: DataFrame) -> DataFrame:
+    """Geography results of the first programme beside those of both (columns ending in ``_all``)."""
+    more = both.select(
+        "statename", F.col("emp_change").alias("emp_change_all"), F.col("ephi_change").alias("ephi_change_all")
+    )
+    return first.join(more, "statename", "left").select(
+        "statename", "emp_change", "ephi_change", "emp_change_all", "ephi_change_all"
+    )
+
+
 def labelled_rates(coverage: DataFrame, sectors: DataFrame) -> DataFrame:
     """Coverage rates labelled with sector names, sorted by name (byte order)."""
     return (

@@ -6,7 +6,7 @@ plan sums per sector first; agreement confirms the two-level aggregation.
 
 from apportion.operators.allocation_sql import PANEL
 from apportion.operators.donors_sql import DONOR_PANEL_CTE, SECTOR_DIMENSION_CTE
-from apportion.operators.sql_text import published, strict_sum, with_ctes
+from apportion.operators.sql_text import strict_sum, with_ctes
 from apportion.operators.survey_sql import COVERAGE
 
 CUMULATE_PERIODS_CTE = f"""cumulate_periods AS (
@@ -46,50 +46,36 @@ GEO_IMPACT_CTE = f"""geo_impact AS (
 CUMULATIVE = PANEL + [CUMULATE_PERIODS_CTE]
 IMPACT = CUMULATIVE + COVERAGE + [SECTOR_IMPACT_CTE, GEO_IMPACT_CTE]
 
-CUMULATE_PERIODS_SQL = published(with_ctes(CUMULATIVE, "SELECT * FROM cumulate_periods"), ["ic", "emp"])
+CUMULATE_PERIODS_SQL = with_ctes(CUMULATIVE, "SELECT * FROM cumulate_periods")
 
-_SECTOR_IMPACT_DOUBLES = ["emp_change", "emp_change_share", "ephi_rate", "ephi_change"]
-
-SECTOR_IMPACT_SQL = published(
-    with_ctes(
-        IMPACT,
-        "SELECT sectorname, emp_change, emp_change_share, ephi_rate, ephi_change FROM sector_impact "
-        "ORDER BY is_total, sectorname",
-    ),
-    _SECTOR_IMPACT_DOUBLES,
+SECTOR_IMPACT_SQL = with_ctes(
+    IMPACT,
+    "SELECT sectorname, emp_change, emp_change_share, ephi_rate, ephi_change FROM sector_impact "
+    "ORDER BY is_total, sectorname",
 )
 
-GEO_IMPACT_SQL = published(
-    with_ctes(IMPACT, "SELECT * FROM geo_impact"), ["emp_change", "ephi_change", "emp_change_share"]
-)
+GEO_IMPACT_SQL = with_ctes(IMPACT, "SELECT * FROM geo_impact")
 
-GEO_SECTOR_IMPACT_SQL = published(
-    with_ctes(
-        CUMULATIVE + COVERAGE,
-        """
+GEO_SECTOR_IMPACT_SQL = with_ctes(
+    CUMULATIVE + COVERAGE,
+    """
 SELECT p.stateabb, p.statename, p.sector, p.sectorname, p.ic AS emp_change, p.emp, c.ephi_rate,
        c.ephi_rate * p.ic AS ephi_change
 FROM cumulate_periods p JOIN coverage_rates c ON c.sector = p.sector""",
-    ),
-    ["emp_change", "emp", "ephi_rate", "ephi_change"],
 )
 
-WEEKLY_SECTOR_IMPACT_SQL = published(
-    with_ctes(
-        PANEL + COVERAGE,
-        """
+WEEKLY_SECTOR_IMPACT_SQL = with_ctes(
+    PANEL + COVERAGE,
+    """
 SELECT p.endweek, p.sector, sum(p.ic) AS ic, c.ephi_rate, sum(p.ic) * c.ephi_rate AS ephi_change
 FROM prediction_panel p JOIN coverage_rates c ON c.sector = p.sector
 WHERE p.endweek >= DATE '2020-03-21'
 GROUP BY p.endweek, p.sector, c.ephi_rate""",
-    ),
-    ["ic", "ephi_rate", "ephi_change"],
 )
 
-WEEKLY_GEO_IMPACT_SQL = published(
-    with_ctes(
-        PANEL + COVERAGE,
-        f"""
+WEEKLY_GEO_IMPACT_SQL = with_ctes(
+    PANEL + COVERAGE,
+    f"""
 SELECT statefips, stateabb, statename, endweek, emp_change, ephi_change,
        CASE WHEN count(ephi_change) OVER so_far = count(*) OVER so_far THEN sum(ephi_change) OVER so_far END
          AS ephi_change_to_date
@@ -100,54 +86,44 @@ FROM (SELECT p.statefips, p.stateabb, p.statename, p.endweek,
       GROUP BY p.statefips, p.stateabb, p.statename, p.endweek)
 WINDOW so_far AS (PARTITION BY statefips, stateabb, statename ORDER BY endweek
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
-    ),
-    ["emp_change", "ephi_change", "ephi_change_to_date"],
 )
 
-# geography sector rates with at least 30 rated respondents behind them
+# geography sector rates with the number of rated respondents behind them
 LOCAL_RATES_CTE = """local_rates AS (
   SELECT gestfips, sector,
-         sum(CASE WHEN covered THEN marsupwt ELSE 0 END) / NULLIF(sum(marsupwt), 0) AS ephi_rate
-  FROM rated_workers GROUP BY gestfips, sector HAVING count(*) >= 30)"""
+         sum(CASE WHEN covered THEN marsupwt ELSE 0 END) / NULLIF(sum(marsupwt), 0) AS ephi_rate,
+         count(*) / (count(*) + 30.0) AS own_weight
+  FROM rated_workers GROUP BY gestfips, sector)"""
 
-GEO_IMPACT_LOCAL_RATES_SQL = published(
-    with_ctes(
-        CUMULATIVE + COVERAGE + [LOCAL_RATES_CTE],
-        f"""
+GEO_IMPACT_LOCAL_RATES_SQL = with_ctes(
+    CUMULATIVE + COVERAGE + [LOCAL_RATES_CTE],
+    f"""
 SELECT statefips, stateabb, statename, emp_change, ephi_change, ephi_change_local,
        ephi_change_local - ephi_change AS ephi_change_difference, local_cells, cells
 FROM (SELECT p.statefips, p.stateabb, p.statename,
              {strict_sum('p.ic')} AS emp_change,
              {strict_sum('c.ephi_rate * p.ic')} AS ephi_change,
-             {strict_sum('coalesce(l.ephi_rate, c.ephi_rate) * p.ic')} AS ephi_change_local,
+             {strict_sum('coalesce(l.own_weight * l.ephi_rate + (1 - l.own_weight) * c.ephi_rate, c.ephi_rate) * p.ic')} AS ephi_change_local,
              count(l.ephi_rate) AS local_cells, count(*) AS cells
       FROM cumulate_periods p
       JOIN coverage_rates c ON c.sector = p.sector
       LEFT JOIN local_rates l ON l.gestfips = p.statefips AND l.sector = p.sector
       GROUP BY p.statefips, p.stateabb, p.statename)""",
-    ),
-    ["emp_change", "ephi_change", "ephi_change_local", "ephi_change_difference"],
 )
 
-PERIOD_TOTALS_SQL = published(
-    with_ctes(
-        IMPACT,
-        """
+PERIOD_TOTALS_SQL = with_ctes(
+    IMPACT,
+    """
 SELECT emp_change AS total_claims, ephi_change AS total_impact, emp AS total_employment,
        emp_change_share AS claims_share, ephi_rate AS impact_rate
 FROM total_row""",
-    ),
-    ["total_claims", "total_impact", "total_employment", "claims_share", "impact_rate"],
 )
 
-LABELLED_RATES_SQL = published(
-    with_ctes(
-        [DONOR_PANEL_CTE, SECTOR_DIMENSION_CTE] + COVERAGE,
-        """
+LABELLED_RATES_SQL = with_ctes(
+    [DONOR_PANEL_CTE, SECTOR_DIMENSION_CTE] + COVERAGE,
+    """
 SELECT s.sectorname, c.ephi_rate FROM coverage_rates c JOIN sector_dimension s ON s.sector = c.sector
 ORDER BY s.sectorname""",
-    ),
-    ["ephi_rate"],
 )
 
 

@@ -24,24 +24,6 @@ def strict_sum(expr: str) -> str:
     return f"CASE WHEN count({expr}) = count(*) THEN sum({expr}) END"
 
 
-def significant(expr: str, digits: int = 9) -> str:
-    """Round a double to ``digits`` significant digits, as published results are."""
-    exponent = f"(floor(log10(abs({expr}))) - {digits - 1})"
-    up, down = f"pow(10.0, -{exponent})", f"pow(10.0, {exponent})"
-    return (
-        f"CASE WHEN {expr} = 0 THEN 0.0 WHEN {exponent} < 0 THEN round({expr} * {up}) / {up} "
-        f"ELSE round({expr} / {down}) * {down} END"
-    )
-
-
-def published(sql: str, double_columns: Sequence[str]) -> str:
-    """Wrap a query so its double columns are rounded like published results."""
-    if not double_columns:
-        return sql
-    repl = ", ".join(f"{significant(c)} AS {c}" for c in double_columns)
-    return f"SELECT * REPLACE ({repl}) FROM (\n{sql}\n)"
-
-
 # month/day/year text as in the weekly report, parsed to a date
 _MDY = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4}|\d{2})$"
 

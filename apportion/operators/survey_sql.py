@@ -1,6 +1,5 @@
 """Reference SQL (DuckDB) for the survey queries."""
 
-from apportion.operators.sql_text import published
 
 UNIVERSE_CONDITION = "prpertyp IN (2, 3) AND industry > 0 AND clwk IN (1, 2)"
 
@@ -39,36 +38,25 @@ COVERAGE_RATES_CTE = """coverage_rates AS (
 
 COVERAGE = [RATED_WORKERS_CTE, COVERAGE_RATES_CTE]
 
-SURVEY_UNIVERSE_SQL = published(f"SELECT * FROM survey_persons WHERE {UNIVERSE_CONDITION}", ["marsupwt"])
+SURVEY_UNIVERSE_SQL = f"SELECT * FROM survey_persons WHERE {UNIVERSE_CONDITION}"
 
-COVERAGE_RATES_SQL = published(
-    f"WITH {RATED_WORKERS_CTE},\n{COVERAGE_RATES_CTE}\nSELECT * FROM coverage_rates", ["ephi_rate"]
-)
+COVERAGE_RATES_SQL = f"WITH {RATED_WORKERS_CTE},\n{COVERAGE_RATES_CTE}\nSELECT * FROM coverage_rates"
 
-COVERAGE_RATES_BY_GEO_SQL = published(
-    f"""WITH {RATED_WORKERS_CTE}
+COVERAGE_RATES_BY_GEO_SQL = f"""WITH {RATED_WORKERS_CTE}
 SELECT gestfips, sector, count(*) AS respondents, sum(marsupwt) AS weight,
        sum(CASE WHEN covered THEN marsupwt ELSE 0 END) / NULLIF(sum(marsupwt), 0) AS ephi_rate
-FROM rated_workers GROUP BY gestfips, sector""",
-    ["weight", "ephi_rate"],
-)
+FROM rated_workers GROUP BY gestfips, sector"""
 
-COVERAGE_SURVEY_COUNTS_SQL = published(
-    f"""WITH {RATED_WORKERS_CTE}
+COVERAGE_SURVEY_COUNTS_SQL = f"""WITH {RATED_WORKERS_CTE}
 SELECT sector, count(*) AS respondents, count(*) FILTER (WHERE covered) AS covered,
        sum(marsupwt) AS weight, sum(CASE WHEN covered THEN marsupwt ELSE 0 END) AS covered_weight
-FROM rated_workers GROUP BY sector""",
-    ["weight", "covered_weight"],
-)
+FROM rated_workers GROUP BY sector"""
 
 INDUSTRY_SECTOR_RECODE_SQL = f"""
 SELECT industry, {SECTOR_OF_INDUSTRY} AS sector, count(*) AS respondents
 FROM survey_persons WHERE industry IS NOT NULL GROUP BY industry"""
 
-SURVEY_GEO_COUNTS_SQL = published(
-    f"""
+SURVEY_GEO_COUNTS_SQL = f"""
 SELECT gestfips, count(*) AS respondents, count(DISTINCT h_seq) AS households, sum(marsupwt) AS weight,
        count(*) FILTER (WHERE {UNIVERSE_CONDITION}) AS universe
-FROM survey_persons GROUP BY gestfips""",
-    ["weight"],
-)
+FROM survey_persons GROUP BY gestfips"""

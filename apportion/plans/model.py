@@ -30,6 +30,7 @@ class ClaimsModel:
     inputs: ClaimsInputs | FolderInputs
     preset: Preset = field(default=DEFAULT)
     coverage_override: DataFrame | None = None
+    with_supplement: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, preset: Preset = DEFAULT) -> ClaimsModel:
@@ -52,11 +53,17 @@ class ClaimsModel:
 
     @cached_property
     def headlines(self) -> DataFrame:
-        """Headline series with the advance release week appended (exact names)."""
+        """Headline series with the advance release week appended (exact names).
+
+        With ``with_supplement``, the second programme's claims are added.
+        """
         p = self.preset
-        return series.append_release(
+        first = series.append_release(
             self.headline_series, self.inputs.advance_release, self.geos, p.release_column, p.release_week
         )
+        if not self.with_supplement:
+            return first
+        return series.add_supplement(first, self.inputs.pua_release, self.geos, p.supplement_weeks)
 
     @cached_property
     def geo_headlines(self) -> DataFrame:
@@ -89,7 +96,7 @@ class ClaimsModel:
 
     @cached_property
     def prediction_panel(self) -> DataFrame:
-        return allocation.prediction_panel(self.allocated, self.geos, self.geo_headlines, self.sectors)
+        return allocation.prediction_panel(self.headlines, self.exposure, self.rates, self.geos, self.sectors)
 
     @cached_property
     def split_combined(self) -> DataFrame:

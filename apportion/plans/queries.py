@@ -1,9 +1,8 @@
 """Named queries over a folder of input tables.
 
 Each function takes a ``SparkSession`` and the folder holding the input
-Parquet tables, and returns a lazy ``DataFrame`` whose double columns are
-rounded for publication (see ``publish.rounded``). The operators they call
-do not round.
+Parquet tables, and returns a lazy ``DataFrame``. Doubles keep their full
+precision; only the display tables round.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from apportion.config import DEFAULT
 from apportion.operators import allocation, dimensions, donors, impact, series, survey
 from apportion.plans.model import ClaimsModel
-from apportion.plans.publish import rounded
 from apportion.sources.tables import read_table
 
 
@@ -34,7 +32,7 @@ def geo_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_table(spark: SparkSession, folder: str) -> DataFrame:
     """Employment by geography and sector with names attached."""
-    return rounded(_model(spark, folder).exposure)
+    return _model(spark, folder).exposure
 
 
 def exposure_grid_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,28 +110,28 @@ def missing_headline_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Headline rows with the geography's total employment."""
-    return rounded(_model(spark, folder).geo_headlines)
+    return _model(spark, folder).geo_headlines
 
 
 def headline_claims_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly headline claims as a fraction of total employment."""
-    return rounded(allocation.headline_claims_rate(_model(spark, folder).geo_headlines))
+    return allocation.headline_claims_rate(_model(spark, folder).geo_headlines)
 
 
 # donors ----------------------------------------------------------------
 def donor_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Sector detail limited to donor weeks and usable geographies."""
-    return rounded(_model(spark, folder).donor_panel)
+    return _model(spark, folder).donor_panel
 
 
 def pooled_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Basis claim rate per sector and week (ratio of sums)."""
-    return rounded(_model(spark, folder).pooled_rates)
+    return _model(spark, folder).pooled_rates
 
 
 def carry_forward_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled rates with the last donor week copied to the following weeks."""
-    return rounded(_model(spark, folder).rates)
+    return _model(spark, folder).rates
 
 
 def donor_panel_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,60 +143,60 @@ def donor_panel_audit(spark: SparkSession, folder: str) -> DataFrame:
 def donor_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Does each donor geography-week's stated total equal its sector sum?"""
     d = read_table(spark, folder, "donor_claims")
-    return rounded(donors.donor_total_consistency(d, DEFAULT.balance_tolerance))
+    return donors.donor_total_consistency(d, DEFAULT.balance_tolerance)
 
 
 def donor_vs_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Donor detail totals against the weekly report's headlines."""
     m = _model(spark, folder)
     weekly = series.weekly_headline_totals(m.headline_series)
-    return rounded(donors.donor_vs_weekly_totals(m.inputs.donor_claims, weekly))
+    return donors.donor_vs_weekly_totals(m.inputs.donor_claims, weekly)
 
 
 def donor_headline_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each week's national headline claims from the geographies behind its rates."""
     m = _model(spark, folder)
     p = m.preset
-    return rounded(donors.donor_headline_share(m.headlines, m.donor_panel, p.carry_anchor, p.carry_targets))
+    return donors.donor_headline_share(m.headlines, m.donor_panel, p.carry_anchor, p.carry_targets)
 
 
 # allocation ------------------------------------------------------------
 def allocate_to_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Headlines spread over sectors in proportion to rate x employment."""
-    return rounded(_model(spark, folder).allocated)
+    return _model(spark, folder).allocated
 
 
 def split_combined(spark: SparkSession, folder: str) -> DataFrame:
     """Combined utilities-and-construction claims split into the two sectors."""
-    return rounded(_model(spark, folder).split_combined)
+    return _model(spark, folder).split_combined
 
 
 def replace_combined(spark: SparkSession, folder: str) -> DataFrame:
     """Donor panel with the combined-code rows replaced by their split rows."""
-    return rounded(_model(spark, folder).replace_combined)
+    return _model(spark, folder).replace_combined
 
 
 def prediction_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve-column allocated panel."""
-    return rounded(_model(spark, folder).prediction_panel)
+    return _model(spark, folder).prediction_panel
 
 
 def allocation_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Do allocated sector claims add back up to each headline?"""
     m = _model(spark, folder)
-    return rounded(allocation.allocation_balance_check(m.headlines, m.allocated, m.preset.balance_tolerance))
+    return allocation.allocation_balance_check(m.headlines, m.allocated, m.preset.balance_tolerance)
 
 
 def donor_fit_check(spark: SparkSession, folder: str) -> DataFrame:
     """Donors' reported sector claims against their allocated claims."""
     m = _model(spark, folder)
-    return rounded(allocation.donor_fit_check(m.donor_panel, m.allocated))
+    return allocation.donor_fit_check(m.donor_panel, m.allocated)
 
 
 def national_weekly_claims(spark: SparkSession, folder: str) -> DataFrame:
     """National headline and allocated claims per week."""
     m = _model(spark, folder)
-    return rounded(allocation.national_weekly_claims(m.headlines, m.prediction_panel, m.rates))
+    return allocation.national_weekly_claims(m.headlines, m.prediction_panel, m.rates)
 
 
 # survey ----------------------------------------------------------------
@@ -209,17 +207,17 @@ def survey_universe(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted employer-coverage rate per sector."""
-    return rounded(survey.coverage_rates(read_table(spark, folder, "survey_persons"), DEFAULT))
+    return survey.coverage_rates(read_table(spark, folder, "survey_persons"), DEFAULT)
 
 
 def coverage_rates_by_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted employer-coverage rate per geography and sector."""
-    return rounded(survey.coverage_rates_by_geo(read_table(spark, folder, "survey_persons"), DEFAULT))
+    return survey.coverage_rates_by_geo(read_table(spark, folder, "survey_persons"), DEFAULT)
 
 
 def coverage_survey_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and weights behind each sector's coverage rate."""
-    return rounded(survey.coverage_survey_counts(read_table(spark, folder, "survey_persons"), DEFAULT))
+    return survey.coverage_survey_counts(read_table(spark, folder, "survey_persons"), DEFAULT)
 
 
 def industry_sector_recode(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,60 +227,67 @@ def industry_sector_recode(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_geo_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents, households, weight and universe size per geography."""
-    return rounded(survey.survey_geo_counts(read_table(spark, folder, "survey_persons"), DEFAULT))
+    return survey.survey_geo_counts(read_table(spark, folder, "survey_persons"), DEFAULT)
 
 
 # impact ----------------------------------------------------------------
 def cumulate_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Claims cumulated over the counted weeks per geography and sector."""
-    return rounded(_model(spark, folder).cumulative)
+    return _model(spark, folder).cumulative
 
 
 def sector_impact(spark: SparkSession, folder: str) -> DataFrame:
     """National result by sector with an all-industries total row."""
-    return rounded(_model(spark, folder).sector_impact)
+    return _model(spark, folder).sector_impact
 
 
 def geo_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Result by geography."""
-    return rounded(_model(spark, folder).geo_impact)
+    return _model(spark, folder).geo_impact
 
 
 def geo_sector_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage losses per geography and sector."""
     m = _model(spark, folder)
-    return rounded(impact.geo_sector_impact(m.cumulative, m.coverage))
+    return impact.geo_sector_impact(m.cumulative, m.coverage)
 
 
 def weekly_sector_impact(spark: SparkSession, folder: str) -> DataFrame:
     """National claims and losses per week and sector."""
     m = _model(spark, folder)
-    return rounded(impact.weekly_sector_impact(m.prediction_panel, m.coverage, m.preset.first_cumulated_week))
+    return impact.weekly_sector_impact(m.prediction_panel, m.coverage, m.preset.first_cumulated_week)
 
 
 def weekly_geo_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Claims and coverage losses per geography and week, with losses to date."""
     m = _model(spark, folder)
-    return rounded(impact.weekly_geo_impact(m.prediction_panel, m.coverage, m.preset.first_cumulated_week))
+    return impact.weekly_geo_impact(m.prediction_panel, m.coverage, m.preset.first_cumulated_week)
 
 
 def geo_impact_local_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Geography losses with local sector coverage rates where the survey sample is large enough."""
+    """Geography losses with local sector coverage rates, weighted by the size of the local survey sample."""
     m = _model(spark, folder)
     weights = survey.coverage_weights_by_geo(m.inputs.survey_persons, m.preset)
-    return rounded(impact.geo_impact_local_rates(m.cumulative, weights, m.preset.local_rate_min_respondents))
+    return impact.geo_impact_local_rates(m.cumulative, weights, m.preset.local_rate_even_respondents)
+
+
+def second_programme_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and losses per geography without and with the second programme's claims."""
+    m = _model(spark, folder)
+    both = ClaimsModel(m.inputs, m.preset, with_supplement=True)
+    return impact.compare_programmes(m.geo_impact, both.geo_impact)
 
 
 def period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the period."""
     m = _model(spark, folder)
-    return rounded(impact.period_totals(m.cumulative, m.coverage, m.preset.total_label))
+    return impact.period_totals(m.cumulative, m.coverage, m.preset.total_label)
 
 
 def labelled_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage rates labelled with sector names."""
     m = _model(spark, folder)
-    return rounded(impact.labelled_rates(m.coverage, m.sectors))
+    return impact.labelled_rates(m.coverage, m.sectors)
 
 
 def sector_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,7 @@ checkpoint directory), in a subfolder named after the input folder, so jobs
 over the same inputs share their stages and jobs over different inputs
 never mix them. Every write replaces what was there, so a job stopped at
 any point can simply be run again: finished stages are rewritten, not
-appended to. The jobs return the stored result read back, rounded for
-publication like the named queries.
+appended to. The jobs return the stored result read back.
 """
 
 from __future__ import annotations
@@ -19,15 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apportion.config import DEFAULT, Preset
+from apportion.functions.columns import date_lit
 from apportion.operators import impact, ingest, report, series, survey
 from apportion.plans.model import ClaimsModel
-from apportion.plans.publish import rounded
 from apportion.session import shared_folder
 from apportion.sources.stores import (
     read_csv_file,
-    replace_table,
+    files_state,
+    is_saved,
+    read_saved,
+    replace_partitions,
     reuse_or_stage,
     stage,
+    stage_made_from,
     write_csv_file,
     write_table,
 )
@@ -63,10 +66,13 @@ def weekly_claims_ingest(spark: SparkSession, folder: str, out: str | None = Non
 
     Writes ``weekly_claims_clean`` (one row per distinct good row, every
     week) and ``weekly_claims_quarantine`` (bad rows with the first failed
-    check). Returns the clean table.
+    check). Both are read from ``weekly_claims_classified``, so the report is
+    de-duplicated once. Returns the clean table.
     """
     root = output_folder(spark, folder, out)
-    classified = ingest.classify_reports(read_table(spark, folder, "weekly_claims"))
+    classified = stage(
+        ingest.classify_reports(read_table(spark, folder, "weekly_claims")), f"{root}/weekly_claims_classified"
+    )
     write_table(ingest.quarantined_reports(classified), f"{root}/weekly_claims_quarantine")
     return stage(ingest.clean_reports(classified), f"{root}/weekly_claims_clean")
 
@@ -74,24 +80,35 @@ def weekly_claims_ingest(spark: SparkSession, folder: str, out: str | None = Non
 def release_week_upsert(
     spark: SparkSession, folder: str, out: str | None = None, preset: Preset = DEFAULT
 ) -> DataFrame:
-    """Merge the advance release week into a stored headline table.
+    """Merge the advance release week into the stored headline table.
 
-    The stored table ``headlines`` starts as the headline series of the
-    weekly report. Each release row then replaces every stored row of the
-    same geography and week; the merge is applied twice to show that a
-    rerun leaves the table as one run does.
+    The table ``headlines`` is partitioned by week. If there is none yet, it
+    starts as the headline series of the weekly report. Each release row
+    replaces every stored row of the same geography and week. Only the release
+    week's partition is written, so other weeks stay as they are, weeks merged
+    earlier included, and running the merge again changes nothing.
     """
     root = output_folder(spark, folder, out)
     table = f"{root}/headlines"
     m = ClaimsModel.from_folder(spark, folder, preset)
-    stored = stage(m.headline_series, table)
+    if not is_saved(spark, table):
+        write_table(m.headline_series, table, partition_by=("endweek",))
+    schema = m.headline_series.schema
+    stored = read_saved(spark, table, schema).select(schema.names)
     release = series.release_rows(m.inputs.advance_release, m.geos, preset.release_column, preset.release_week)
-    keys = ("stateabb", "endweek")
-    once = replace_table(spark, ingest.upsert(stored, release, keys), table)
-    return replace_table(spark, ingest.upsert(once, release, keys), table)
+    week = stored.where(F.col("endweek") == date_lit(preset.release_week))
+    replace_partitions(ingest.upsert(week, release, ("stateabb", "endweek")), table, ("endweek",))
+    return read_saved(spark, table, schema).select(schema.names)
 
 
 # survey ------------------------------------------------------------------
+def coverage_inputs(spark: SparkSession, folder: str, preset: Preset) -> str:
+    """What coverage rates depend on: the state of the survey files and the survey settings."""
+    fields = ("person_types", "worker_classes", "outcome_column", "outcome_value", "weight_column", "sector_ranges")
+    settings = ", ".join(f"{name}={getattr(preset, name)}" for name in fields)
+    return f"{files_state(spark, f'{folder}/survey_persons.parquet')}, {settings}"
+
+
 def coverage_rates_run(
     spark: SparkSession, folder: str, out: str | None = None, preset: Preset = DEFAULT
 ) -> DataFrame:
@@ -102,7 +119,7 @@ def coverage_rates_run(
     """
     root = output_folder(spark, folder, out)
     rates = survey.coverage_rates(read_table(spark, folder, "survey_persons"), preset)
-    return rounded(stage(rates, f"{root}/coverage_rates"))
+    return stage_made_from(rates, f"{root}/coverage_rates", coverage_inputs(spark, folder, preset))
 
 
 # claims ------------------------------------------------------------------
@@ -122,7 +139,7 @@ def claims_allocation_run(
         series.unmatched_release_names(m.inputs.advance_release, m.geos, preset.release_column),
         f"{root}/unmatched_release_names",
     )
-    return rounded(stage(m.prediction_panel, f"{root}/prediction_panel"))
+    return stage(m.prediction_panel, f"{root}/prediction_panel")
 
 
 # whole run ---------------------------------------------------------------
@@ -132,7 +149,8 @@ def impact_report_run(
     """The whole batch: raw inputs to both impact tables and both display tables.
 
     Coverage rates saved by an earlier run (``coverage_rates_run`` or this
-    job) are reused; otherwise they are computed and saved. The allocated
+    job) are reused if the survey files and survey settings are the same;
+    otherwise they are computed and saved. The allocated
     panel and its cumulation (``cumulate_periods``) are staged once and
     feed both impact tables, which are written as Parquet (``sector_impact``,
     ``geo_impact``); the display tables are written as CSV
@@ -142,14 +160,17 @@ def impact_report_run(
     root = output_folder(spark, folder, out)
     m = ClaimsModel.from_folder(spark, folder, preset)
     coverage = reuse_or_stage(
-        spark, f"{root}/coverage_rates", lambda: survey.coverage_rates(m.inputs.survey_persons, preset)
+        spark,
+        f"{root}/coverage_rates",
+        coverage_inputs(spark, folder, preset),
+        lambda: survey.coverage_rates(m.inputs.survey_persons, preset),
     )
     panel = stage(m.prediction_panel, f"{root}/prediction_panel")
     cumulative = stage(impact.cumulate_periods(panel, preset.first_cumulated_week), f"{root}/cumulate_periods")
     sectors = stage(
-        rounded(impact.sector_impact(cumulative, coverage, preset.total_label)), f"{root}/sector_impact"
+        impact.sector_impact(cumulative, coverage, preset.total_label), f"{root}/sector_impact"
     )
-    geos = stage(rounded(impact.geo_impact(cumulative, coverage, preset.display_alias)), f"{root}/geo_impact")
+    geos = stage(impact.geo_impact(cumulative, coverage, preset.display_alias), f"{root}/geo_impact")
     write_csv_file(report.sector_report(sectors, preset.total_label), f"{root}/sector_report.csv", SECTOR_REPORT_ORDER)
     write_csv_file(report.geo_report(geos), f"{root}/geo_report.csv", GEO_REPORT_ORDER)
     return _sector_order(sectors, preset.total_label)

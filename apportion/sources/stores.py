@@ -11,12 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV dialect of the exports: header row, fields quoted only when needed,
 # inner quotes doubled, missing values written as NA
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NA"}
 
+# metadata key of a staged table's first column
+MADE_FROM = "made_from"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -55,22 +59,41 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return read_saved(df.sparkSession, path, df.schema)
 
 
-def reuse_or_stage(spark: SparkSession, path: str, build) -> DataFrame:
-    """The table saved at ``path`` if a committed one is there, else ``build()`` staged there."""
+def files_state(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file below ``path`` is added, removed, resized or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return f"{state[0]} files, {state[1]}"
+
+
+def stage_made_from(df: DataFrame, path: str, inputs: str) -> DataFrame:
+    """Stage ``df`` together with a text that describes what it was made from.
+
+    The text is metadata of the first column, so it is stored with the rows
+    in one step and can never describe other rows.
+    """
+    first = df.columns[0]
+    return stage(df.withColumn(first, F.col(first).alias(first, metadata={MADE_FROM: inputs})), path)
+
+
+def reuse_or_stage(spark: SparkSession, path: str, inputs: str, build) -> DataFrame:
+    """The table saved at ``path`` if it was made from the same ``inputs``, else ``build()`` staged there."""
     if is_saved(spark, path):
-        return spark.read.parquet(path)
-    return stage(build(), path)
+        saved = spark.read.parquet(path)
+        if saved.schema[0].metadata.get(MADE_FROM) == inputs:
+            return saved
+    return stage_made_from(build(), path, inputs)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df``, which may itself read that table.
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrite only those partitions of the table at ``path`` that ``df`` has rows for.
 
-    ``df`` is first checkpointed to the session's checkpoint folder, so the
-    overwrite no longer reads the files it deletes, and tasks lost during
-    the overwrite are recomputed from the checkpoint.
+    ``df`` may read that table: it is first checkpointed to the session's
+    checkpoint folder. Spark moves the new files into place when all are
+    written, so a job stopped before that leaves the table as it was.
     """
-    write_table(df.checkpoint(eager=True), path)
-    return read_saved(spark, path, df.schema)
+    writer = df.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_csv_file(df: DataFrame, path: str, order: Sequence[str]) -> None:

@@ -123,7 +123,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Every field is read as text and then converted by column name with
     ``try_cast``, so a malformed number becomes null instead of failing the
-    job, and codes with leading zeros keep them.
+    job, and codes with leading zeros keep them. A column that the file
+    lacks reads as null.
     """
     schema = SCHEMAS[name]
     text = (
@@ -134,6 +135,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("inferSchema", "false")
         .csv(path)
     )
+    text = text.withColumns({f.name: F.lit(None).cast("string") for f in schema.fields if f.name not in text.columns})
     return text.select(
         [
             F.when(F.trim(F.col(f.name)) == "", None).otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name)

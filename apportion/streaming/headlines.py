@@ -3,7 +3,8 @@
 Report rows land as Parquet files in a folder and are read as a stream.
 Reloaded reports arrive as identical rows (same load time included), so
 de-duplication keyed on the whole row, with the load time as event time,
-counts each row once; the watermark bounds the de-duplication state to the
+counts each row once. Weeks before the first modelled one are dropped
+before any state is kept, and the watermark bounds the de-duplication state to the
 rows loaded within the allowed lateness. De-duplication runs in two steps:
 first within a few random groups per row, then on the row alone, so that a
 row reloaded very often is spread over several tasks before its copies meet. Rows may report a week up to ten
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apportion.config import DEFAULT, Preset
 from apportion.functions.columns import date_lit, parse_mdy
-from apportion.operators.series import headline_value
+from apportion.operators.series import headline_series, headline_value
 from apportion.sources.tables import SCHEMAS, conform
 
 REPORT_COLUMNS = tuple(f.name for f in SCHEMAS["weekly_claims"].fields)
@@ -57,12 +58,12 @@ def streaming_headlines(reports: DataFrame, preset: Preset = DEFAULT) -> DataFra
     spread = (F.rand(seed=COPY_GROUP_SEED) * preset.stream_copy_groups).cast("int")
     return (
         reports.withColumn("_loaded", loaded)
+        .withColumn("endweek", parse_mdy("rptdate"))
+        .where(F.col("endweek") >= date_lit(preset.first_week))
         .withWatermark("_loaded", preset.stream_lateness)
         .withColumn("_group", spread)
         .dropDuplicates([*keys, "_group"])
         .dropDuplicates(keys)
-        .withColumn("endweek", parse_mdy("rptdate"))
-        .where(F.col("endweek") >= date_lit(preset.first_week))
         .select(
             F.col("st").alias("stateabb"),
             "endweek",
@@ -71,6 +72,21 @@ def streaming_headlines(reports: DataFrame, preset: Preset = DEFAULT) -> DataFra
     )
 
 
+def rows_dropped_late(query: StreamingQuery) -> int:
+    """Report rows that came too late for the stream, over the query's recent batches.
+
+    If there are any, ``missing_headlines`` finds their headlines.
+    """
+    return sum(o["numRowsDroppedByWatermark"] for p in query.recentProgress for o in p["stateOperators"])
+
+
+def missing_headlines(spark: SparkSession, landing: str, table: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Headline rows of the landed reports that the streamed table lacks, to be stored beside it."""
+    reports = conform(spark.read.schema(SCHEMAS["weekly_claims"]).parquet(landing), SCHEMAS["weekly_claims"])
+    landed = headline_series(reports, preset.headline_components, preset.first_week)
+    return landed.exceptAll(spark.read.parquet(table).select(landed.columns))
+
+
 def start_headline_stream(
     spark: SparkSession,
     landing: str,

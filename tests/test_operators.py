@@ -8,16 +8,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from apportion.config import DEFAULT, INDUSTRY_SECTOR_RANGES
+from apportion.config import DEFAULT, INDUSTRY_SECTOR_RANGES, UNITED_STATES
 from apportion.functions.columns import (
     format_count,
     format_percent,
     parse_mdy,
     range_recode,
-    round_significant,
     strict_sum,
 )
-from apportion.operators import allocation, donors, impact, ingest, survey
+from apportion.operators import allocation, donors, impact, ingest, report, survey
 
 W1, W2 = date(2020, 3, 14), date(2020, 3, 21)
 
@@ -72,13 +71,6 @@ def test_formats_round_half_to_even(spark):
     assert percents == ["36.7%", "1.2%", "100.0%", None]
 
 
-def test_round_significant_gives_nearest_double(spark):
-    values = [3483.9999999999995, 0.1 + 0.2, 0.0, -1234.56789012345, 123456789012.5]
-    got = _one_named_column(spark, values, round_significant, "x double")
-    assert got == [3484.0, 0.3, 0.0, -1234.56789, 123456789000.0]
-    assert _one_named_column(spark, [None, 1e-12 / 3], round_significant, "x double") == [None, 3.33333333e-13]
-
-
 def test_strict_sum_is_null_when_any_part_is_null(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", None)], "k string, v int")
     got = {r.k: r.s for r in df.groupBy("k").agg(strict_sum("v").alias("s")).collect()}
@@ -261,7 +253,7 @@ def test_weekly_geo_impact_runs_losses_to_date_per_geography(spark):
     }
 
 
-def test_geo_impact_local_rates_uses_own_rate_only_with_enough_respondents(spark):
+def test_geo_impact_local_rates_weighs_own_rate_by_respondents(spark):
     cells = _cumulative_cells(
         spark,
         [
@@ -290,13 +282,15 @@ def test_geo_impact_local_rates_uses_own_rate_only_with_enough_respondents(spark
     aa, bb = got["AA"], got["BB"]
     assert aa.emp_change == 110.0
     assert aa.ephi_change == pytest.approx(100.0 * national_11 + 10.0 * national_22)
-    assert aa.ephi_change_local == pytest.approx(100.0 * 0.8 + 10.0 * national_22)
+    # 30 respondents weigh as much as the national rate, 29 slightly less
+    local_11, local_22 = (0.8 + national_11) / 2, (29 * 0.1 + 30 * national_22) / 59
+    assert aa.ephi_change_local == pytest.approx(100.0 * local_11 + 10.0 * local_22)
     assert aa.ephi_change_difference == pytest.approx(aa.ephi_change_local - aa.ephi_change)
-    assert (aa.local_cells, aa.cells) == (1, 2)
-    # sector 33 has no national rate and drops; BB's own sector 11 rate is 0, and it is used
+    assert (aa.local_cells, aa.cells) == (2, 2)
+    # sector 33 has no national rate and drops; BB's own sector 11 rate is 0 with 50 respondents
     assert bb.emp_change == 40.0
     assert bb.ephi_change == pytest.approx(40.0 * national_11)
-    assert bb.ephi_change_local == 0.0
+    assert bb.ephi_change_local == pytest.approx(40.0 * national_11 * 30 / 80)
     assert (bb.local_cells, bb.cells) == (1, 1)
 
 
@@ -345,3 +339,34 @@ def test_donor_headline_share_uses_the_rate_week_of_carried_weeks(spark):
         W1: (100, 100, 1.0, 2, 2),
         later: (20, 5, 0.25, 2, 1),
     }
+
+
+def test_one_more_respondent_moves_a_local_rate_only_slightly(spark):
+    cells = _cumulative_cells(spark, [("AA", "A", 1, "11", "Farm", 1000.0, 5000.0)])
+    schema = "gestfips int, sector string, respondents long, weight double, covered_weight double"
+    losses = []
+    for n in (29, 30, 31):
+        weights = spark.createDataFrame([(1, "11", n, 10.0, 1.0), (2, "11", 500, 990.0, 599.0)], schema)
+        losses.append(impact.geo_impact_local_rates(cells, weights, 30).first().ephi_change_local)
+    assert abs(losses[1] - losses[0]) < 10 and abs(losses[2] - losses[1]) < 10
+
+
+def test_display_alias_replaces_or_extends_the_name(spark):
+    cells = _cumulative_cells(spark, [("VI", "U.S. Virgin Islands", 78, "11", "Farm", 10.0, 50.0)])
+    coverage = spark.createDataFrame([("11", 0.5)], "sector string, ephi_rate double")
+    name = lambda alias: impact.geo_impact(cells, coverage, alias).first().statename
+    assert name(UNITED_STATES.display_alias) == "Virgin Islands"
+    assert name((78, "The {}")) == "The U.S. Virgin Islands"
+    assert name((1, "Other")) == "U.S. Virgin Islands"
+
+
+def test_united_states_preset_leaves_out_and_splits_the_right_states():
+    assert UNITED_STATES.excluded_donors == (56, 35)
+    assert (UNITED_STATES.combined_geo, UNITED_STATES.combined_code) == (36, "22-23")
+
+
+def test_report_prints_whole_numbers_from_full_values(spark):
+    rows = [("Big", 3686912645.0, 0.5, 0.25, 12345679.4996), ("All industries", 3686912645.0, 0.5, 0.25, 12345679.4996)]
+    table = spark.createDataFrame(rows, "sectorname string, emp_change double, emp_change_share double, ephi_rate double, ephi_change double")
+    printed = report.sector_report(table, "All industries").first()
+    assert (printed.emp_change, printed.ephi_change) == ("3,686,912,645", "12,345,679")

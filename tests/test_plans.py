@@ -58,3 +58,9 @@ def test_folder_inputs_open_only_the_tables_a_query_uses(spark, small):
     assert set(vars(model.inputs)) - {"_spark", "_folder"} == {"weekly_claims", "area_employment", "geo_codes"}
     with pytest.raises(AttributeError):
         model.inputs.no_such_table
+
+
+def test_panel_reads_the_weekly_report_once(spark, small):
+    text = _plan(CASES["prediction_panel"][0](spark, small))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "rptdate" in line]
+    assert len(scans) == 1

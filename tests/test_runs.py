@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apportion.config import DEFAULT
 from apportion.operators import allocation_sql, ingest_sql, series_sql, survey_sql
+from apportion.operators.series import headline_series
 from apportion.plans import queries, runs
 from apportion.sources.stores import is_saved, read_csv_file, write_csv_file
 from apportion.sources.tables import read_csv_table, read_table
@@ -76,7 +82,7 @@ def test_impact_run_reuses_saved_coverage_rates(spark, small, tmp_path):
     saved = runs.coverage_rates_run(spark, small, out)
     assert not rows_match(_rows(saved), _sql_rows(small, survey_sql.COVERAGE_RATES_SQL))
     # replace the saved rates by a flat 50% and check the impact run reads them
-    flat = saved.select("sector", F.lit(0.5).alias("ephi_rate"))
+    flat = saved.withColumn("ephi_rate", F.lit(0.5))
     flat.write.mode("overwrite").parquet(f"{out}/flat")
     spark.read.parquet(f"{out}/flat").write.mode("overwrite").parquet(f"{out}/coverage_rates")
     result = runs.impact_report_run(spark, small, out)
@@ -84,6 +90,57 @@ def test_impact_run_reuses_saved_coverage_rates(spark, small, tmp_path):
     assert rates and all(v == 0.5 for v in rates.values())
 
 
+def test_impact_run_computes_new_rates_for_other_settings_or_survey_files(spark, small, tmp_path):
+    def rates(folder, out, preset=DEFAULT):
+        runs.impact_report_run(spark, folder, out, preset)
+        return sorted(_rows(spark.read.parquet(f"{out}/coverage_rates")), key=str)
+
+    inputs, out = str(tmp_path / "inputs"), str(tmp_path / "out")
+    shutil.copytree(small, inputs)
+    first = rates(inputs, out)
+    assert rates(inputs, out) == first
+    other = rates(inputs, out, replace(DEFAULT, outcome_value=2))
+    assert other != first and other == rates(inputs, str(tmp_path / "fresh"), replace(DEFAULT, outcome_value=2))
+    half = spark.read.parquet(f"{small}/survey_persons.parquet").where("person_id % 2 = 0")
+    half.toPandas().to_parquet(f"{inputs}/survey_persons.parquet")
+    assert rates(inputs, out) != first
+
+
+def test_stored_and_published_doubles_are_those_of_the_input(spark, small):
+    raw = {(r.stateabb, r.sector, r.endweek, r.ic, r.emp) for r in read_table(spark, small, "donor_claims").collect()}
+    assert {(r.stateabb, r.sector, r.endweek, r.ic, r.emp) for r in queries.donor_panel(spark, small).collect()} <= raw
+    employment = {r.emp for r in read_table(spark, small, "area_employment").collect()}
+    assert {r.emp for r in queries.exposure_table(spark, small).collect()} <= employment
+
+
+def test_second_programme_adds_claims_where_it_has_counts(spark, small):
+    rows = queries.second_programme_impact(spark, small).collect()
+    assert len(rows) == queries.geo_impact(spark, small).count()
+    known = [r for r in rows if r.emp_change is not None and r.emp_change_all is not None]
+    assert all(r.emp_change_all >= r.emp_change * (1 - 1e-12) and r.ephi_change_all >= r.ephi_change * (1 - 1e-12) for r in known)
+    assert any(r.emp_change_all > r.emp_change + 1 for r in known)
+
+
+def test_weeks_merged_earlier_survive_a_later_merge(spark, small, tmp_path):
+    out = str(tmp_path / "out")
+    earlier = replace(DEFAULT, release_week=date(2020, 5, 30))
+    runs.release_week_upsert(spark, small, out, earlier)
+    files = {f for f in glob.glob(f"{out}/headlines/*/*") if "2020-05-23" not in f}
+    merged = runs.release_week_upsert(spark, small, out)
+    weeks = {str(r.endweek) for r in merged.select("endweek").distinct().collect()}
+    assert {"2020-05-23", "2020-05-30"} <= weeks
+    assert files == {f for f in glob.glob(f"{out}/headlines/*/*") if "2020-05-23" not in f}
+
+
+def test_weekly_report_without_load_times_reads_from_csv(spark, small, tmp_path):
+    path = str(tmp_path / "weekly.csv")
+    table = read_table(spark, small, "weekly_claims")
+    table.drop("loaded_at").distinct().write.option("header", "true").option("nullValue", "NA").csv(path)
+    back = read_csv_table(spark, path, "weekly_claims")
+    series = lambda rows: sorted(_rows(headline_series(rows, DEFAULT.headline_components, DEFAULT.first_week)), key=str)
+    assert back.schema == table.schema and series(back) == series(table)
+
+
 def test_release_upsert_is_idempotent_and_keeps_other_keys(spark, small, tmp_path):
     out = str(tmp_path / "out")
     once = sorted(_rows(runs.release_week_upsert(spark, small, out)), key=str)
