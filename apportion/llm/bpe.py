@@ -149,7 +149,8 @@ def with_tokens(docs: DataFrame, codec: Broadcast, name: str = "tokens") -> Data
     def encoded(texts: pd.Series) -> pd.Series:
         return pd.Series([codec.value.encode(t) for t in texts], dtype=object)
 
-    return docs.withColumn(name, encoded(F.col("text")))
+    # Spark repeats a deterministic function inside each Python function that takes its result.
+    return docs.withColumn(name, encoded.asNondeterministic()(F.col("text")))
 
 
 def with_decoded(docs: DataFrame, codec: Broadcast, tokens: str = "tokens", name: str = "decoded") -> DataFrame:
