@@ -12,6 +12,7 @@ from apportion.sources.stores import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,10 +40,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return stage(df, f"{shared_folder(df.sparkSession)}/stages/{name}-{uuid.uuid4().hex}")
 
 
-def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored table, hinted for broadcast only if it has at most ``rows`` rows.
+def stored_bytes(stored: DataFrame) -> int:
+    """Size of a stored table as the planner knows it from the files."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored table, hinted for broadcast only if it has at most ``rows`` rows and ``size`` bytes.
 
     Beyond that the planner joins by shuffle. Counting a stored table reads
     file footers only.
     """
-    return F.broadcast(stored) if stored.count() <= rows else stored
+    return F.broadcast(stored) if stored_bytes(stored) <= size and stored.count() <= rows else stored
