@@ -163,6 +163,23 @@ def with_decoded(docs: DataFrame, codec: Broadcast, tokens: str = "tokens", name
     return docs.withColumn(name, decoded(F.col(tokens)))
 
 
+def with_checked_tokens(docs: DataFrame, codec: Broadcast, name: str = "encoded") -> DataFrame:
+    """``docs`` with a struct column ``name``: ``tokens``, as in ``with_tokens``, and ``restored``.
+
+    ``restored`` tells whether decoding the ids gives the text back (null
+    counts as empty). Both are done where the text is, so no second Python
+    worker is needed and the decoded bytes are never sent.
+    """
+
+    @F.pandas_udf("tokens binary, restored boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        tokens = [codec.value.encode(t) for t in texts]
+        restored = [codec.value.decode(ids) == (t or "").encode() for ids, t in zip(tokens, texts)]
+        return pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+
+    return docs.withColumn(name, checked(F.col("text")))
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     codec = codec_from(spark, tokenizer_folder)

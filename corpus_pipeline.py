@@ -39,10 +39,9 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document's text, with whether decoding gives the text back."""
-    codec = bpe.codec_from(spark)
-    coded = bpe.with_decoded(bpe.with_tokens(docs.select("doc_id", "lang", "source", "text"), codec), codec)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", same.alias("restored"))
+    coded = bpe.with_checked_tokens(docs.select("doc_id", "lang", "source", "text"), bpe.codec_from(spark))
+    n_tokens = (F.length("encoded.tokens") / 4).cast("long").alias("n_tokens")
+    return coded.select("doc_id", "lang", "source", n_tokens, "encoded.tokens", "encoded.restored")
 
 
 STAGES = [

@@ -87,3 +87,11 @@ def test_tokens_equal_those_of_the_library_and_decode_to_the_text(spark, codec,
     for text in ["don't  stop\n\n now", "ab" * 3000, "aaaa" * 999 + "é" * 77, "<|endoftext|>", "\x1c\x1d 12٣"]:
         assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode_ordinary(text)
     assert bpe.with_tokens(no_documents, shared).count() == 0
+
+
+def test_checked_tokens_equal_the_plain_ones(spark, codec, odd_documents, no_documents):
+    shared = spark.sparkContext.broadcast(codec)
+    rows = bpe.with_checked_tokens(bpe.with_tokens(odd_documents, shared), shared).collect()
+    assert len(rows) == odd_documents.count()
+    assert all(r.encoded.tokens == r.tokens and r.encoded.restored for r in rows)
+    assert bpe.with_checked_tokens(no_documents, shared).count() == 0
