@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.columns import date_lit, ratio, strict_sum, within_tolerance
@@ -78,6 +78,62 @@ def donor_panel_audit(donors: DataFrame, area_employment: DataFrame) -> DataFram
     )
 
 
+def donor_eligibility(donors: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    """Per geography: can its sector detail serve for the basis rates of ``weeks``?
+
+    It can if every sector code in those weeks is two digits, or two such
+    pairs joined by a hyphen, and every week has a claims count. Also gives
+    the last week, of all, that has a count.
+    """
+    in_weeks = F.col("endweek").isin(*[date_lit(w) for w in weeks])
+    coarse = ~F.col("sector").rlike(r"\A[0-9]{2}(-[0-9]{2})?\z")
+    counted = F.when(F.col("ic").isNotNull(), F.col("endweek"))
+    found = donors.groupBy("stateabb").agg(
+        F.count_distinct(F.when(in_weeks & coarse, F.col("sector"))).alias("coarse_codes"),
+        (F.lit(len(weeks)) - F.count_distinct(F.when(in_weeks, counted))).cast("bigint").alias("missing_weeks"),
+        F.max(counted).alias("last_week"),
+    )
+    return found.withColumn("eligible", (F.col("coarse_codes") == 0) & (F.col("missing_weeks") == 0))
+
+
+def carry_forward_backtest(
+    donors: DataFrame, rates: DataFrame, anchor: date, targets: Sequence[date], excluded: Sequence[int]
+) -> DataFrame:
+    """Rates carried forward from ``anchor`` beside what donors reported for the ``targets`` weeks.
+
+    Only geographies that report a sector in both weeks count for it, so
+    ``ratio`` shows the change of the rate and not that of the donors.
+    """
+    usable = donors.where(
+        F.col("endweek").isin(*[date_lit(w) for w in (anchor, *targets)])
+        & ~F.col("statefips").isin(*excluded)
+        & F.col("ic").isNotNull()
+        & F.col("emp").isNotNull()
+    )
+    cells = usable.groupBy("stateabb", "sector", "endweek").agg(F.sum("ic").alias("ic"), F.sum("emp").alias("emp"))
+    cell = Window.partitionBy("stateabb", "sector")
+    at_anchor = F.col("endweek") == date_lit(anchor)
+    matched = cells.select(
+        "*",
+        F.max(F.when(at_anchor, F.col("ic"))).over(cell).alias("_anchor_ic"),
+        F.max(F.when(at_anchor, F.col("emp"))).over(cell).alias("_anchor_emp"),
+    ).where(~at_anchor & F.col("_anchor_ic").isNotNull())
+    by_week = matched.groupBy("endweek", "sector").agg(
+        ratio(F.sum("_anchor_ic"), F.sum("_anchor_emp")).alias("anchor_rate"),
+        ratio(F.sum("ic"), F.sum("emp")).alias("actual_rate"),
+        F.count(F.lit(1)).alias("geographies"),
+    )
+    return by_week.join(F.broadcast(rates), ["endweek", "sector"], "left").select(
+        "endweek",
+        "sector",
+        "basis_shock_industry",
+        "anchor_rate",
+        "actual_rate",
+        ratio("actual_rate", "anchor_rate").alias("ratio"),
+        "geographies",
+    )
+
+
 def donor_total_consistency(donors: DataFrame, tolerance: float) -> DataFrame:
     """Per donor geography-week: does the stated total equal the sum of sector claims?"""
     out = donors.groupBy("stateabb", "endweek").agg(

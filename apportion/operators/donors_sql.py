@@ -51,6 +51,40 @@ FROM donor_claims
 WHERE sector NOT IN (SELECT industry_code FROM area_employment WHERE industry_code IS NOT NULL)
    OR ic IS NULL OR emp IS NULL OR emp = 0"""
 
+DONOR_ELIGIBILITY_SQL = """
+SELECT *, coarse_codes = 0 AND missing_weeks = 0 AS eligible
+FROM (SELECT stateabb,
+             count(DISTINCT sector) FILTER (WHERE donor_week AND NOT regexp_full_match(sector, '[0-9]{2}(-[0-9]{2})?')) AS coarse_codes,
+             8 - count(DISTINCT endweek) FILTER (WHERE donor_week AND ic IS NOT NULL) AS missing_weeks,
+             max(endweek) FILTER (WHERE ic IS NOT NULL) AS last_week
+      FROM (SELECT *, endweek IN (SELECT CAST(unnest(generate_series(DATE '2020-03-14', DATE '2020-05-02', INTERVAL 7 DAY)) AS DATE)) AS donor_week
+            FROM donor_claims)
+      GROUP BY stateabb)"""
+
+CARRY_FORWARD_BACKTEST_SQL = with_ctes(
+    RATES
+    + [
+        """usable AS (
+  SELECT * FROM donor_claims WHERE statefips NOT IN (2, 4) AND ic IS NOT NULL AND emp IS NOT NULL)""",
+        """later AS (
+  SELECT endweek, sector, sum(ic) / NULLIF(sum(emp), 0) AS actual_rate, count(DISTINCT stateabb) AS geographies
+  FROM usable u
+  WHERE endweek IN (DATE '2020-05-09', DATE '2020-05-16', DATE '2020-05-23')
+    AND EXISTS (SELECT 1 FROM usable a
+                WHERE a.endweek = DATE '2020-05-02' AND a.stateabb = u.stateabb AND a.sector = u.sector)
+  GROUP BY endweek, sector)""",
+        """earlier AS (
+  SELECT w.endweek, a.sector, sum(a.ic) / NULLIF(sum(a.emp), 0) AS anchor_rate
+  FROM usable a JOIN (SELECT DISTINCT endweek, stateabb, sector FROM usable) w
+    ON w.stateabb = a.stateabb AND w.sector = a.sector
+  WHERE a.endweek = DATE '2020-05-02' GROUP BY w.endweek, a.sector)""",
+    ],
+    """
+SELECT endweek, sector, basis_shock_industry, anchor_rate, actual_rate,
+       actual_rate / NULLIF(anchor_rate, 0) AS ratio, geographies
+FROM later JOIN earlier USING (endweek, sector) LEFT JOIN carry_forward_rates USING (endweek, sector)""",
+)
+
 DONOR_TOTAL_CONSISTENCY_SQL = """
 SELECT stateabb, endweek, ic_sum, ic_headline, null_rows,
        coalesce(abs(ic_sum - ic_headline) <= 1e-6 * greatest(1.0, abs(ic_headline)), false) AS consistent

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apportion.config import DEFAULT
+from apportion.config import DEFAULT, saturdays
 from apportion.operators import allocation, dimensions, donors, impact, series, survey
 from apportion.plans.model import ClaimsModel
 from apportion.sources.tables import read_table
@@ -140,6 +140,21 @@ def donor_panel_audit(spark: SparkSession, folder: str) -> DataFrame:
     return donors.donor_panel_audit(m.inputs.donor_claims, m.inputs.area_employment)
 
 
+def donor_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Which geographies' sector detail is complete and fine enough for the donor rates."""
+    donor_weeks = saturdays(DEFAULT.donor_start, DEFAULT.donor_end)
+    return donors.donor_eligibility(read_table(spark, folder, "donor_claims"), donor_weeks)
+
+
+def carry_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Carried-forward rates against what donors later reported."""
+    m = _model(spark, folder)
+    p = m.preset
+    return donors.carry_forward_backtest(
+        m.inputs.donor_claims, m.rates, p.carry_anchor, p.carry_targets, p.excluded_donors
+    )
+
+
 def donor_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Does each donor geography-week's stated total equal its sector sum?"""
     d = read_table(spark, folder, "donor_claims")
