@@ -1,7 +1,10 @@
 """Removing lines that repeat, exactly or within one edit, across the corpus.
 
+Exact repeats of any length share a key of the whole line. The search within
+one edit takes longer lines only.
+
 Two lines within one edit become equal when the edited character is deleted.
-So all lines emit their deletion variants as hashed keys, and equal keys join.
+So these lines emit their deletion variants as hashed keys, and equal keys join.
 Emitting a variant for every character of every line would multiply the
 corpus. Instead, first large blocks of a line are deleted, then smaller ones
 inside the blocks that some other line shares, and single characters last. A
@@ -21,19 +24,24 @@ from pyspark.sql import functions as F
 
 from apportion.llm.shared import broadcast_if_small, read_input, staged, text_key
 
-#: Shorter lines repeat by chance (headings, list marks, greetings) and always stay.
+#: One edit in a shorter line often changes what it says ("Step 1", "Step 2"), so these only go as exact repeats.
 LEAST_LENGTH = 30
 #: Into how many blocks a line, and then each shared block, is cut.
 BLOCKS = (2, 12)
 
 
-def long_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """``(doc_id, at, place, key, line)`` for each line of at least ``least_length`` characters.
+def _has_text(text: Column | str) -> Column:
+    """Whether there is anything but white space."""
+    return F.regexp_like(text, F.lit(r"(?U)\S"))
+
+
+def text_lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, at, place, key, line)`` for each line that is not blank.
 
     ``place`` orders lines by document and position; lines of documents
     without an id come last.
     """
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.length("line") >= least_length)
+    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(_has_text("line"))
     order = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("at")
     return split.select("doc_id", "at", order.cast("decimal(38,0)").alias("place"), text_key(F.col("line")).alias("key"), "line")
 
@@ -93,7 +101,7 @@ def _earlier_partners(variants: DataFrame) -> DataFrame:
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """Keys of the lines of ``long_lines`` that have an earlier line exactly one edit away."""
+    """Keys of those of the ``text_lines`` given that have an earlier line exactly one edit away."""
     suspects = _shared_blocks(lines, BLOCKS[0], ("key",)).select("key").distinct()
     suspects = broadcast_if_small(staged(suspects, "suspect-lines"))
     texts = lines.join(suspects, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.min("line").alias("line"))
@@ -110,14 +118,15 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> Da
 
     Earlier means in a document of smaller ``doc_id``, or above in the same
     one. A line goes if any line within one edit comes earlier, even one
-    that goes itself. Lines shorter than ``least_length`` characters stay.
+    that goes itself. Lines shorter than ``least_length`` characters go only
+    as exact repeats, and blank lines stay.
     Documents that lose all their text are dropped; null and empty texts stay
     as they are. Rows that share an id count as one document. Column
     ``lines_dropped`` is added.
     """
-    lines = long_lines(docs, least_length)
+    lines = text_lines(docs)
     exact = lines.groupBy("key").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "kept")
-    near = near_repeats(lines).select("key", F.lit(None).cast("decimal(38,0)").alias("kept"))
+    near = near_repeats(lines.where(F.length("line") >= least_length)).select("key", F.lit(None).cast("decimal(38,0)").alias("kept"))
     # A line can be in both tables; it then goes everywhere.
     repeated = staged(exact.unionByName(near), "repeated-lines")
     gone = lines.join(broadcast_if_small(repeated), "key").where("kept is null or place <> kept")
@@ -127,7 +136,7 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> Da
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at)), "\n")
     changed = found.withColumn("text", F.when(F.col("gone").isNotNull(), rest).otherwise(F.col("text")))
     changed = changed.withColumn("lines_dropped", F.coalesce(F.size("gone"), F.lit(0)))
-    return changed.where("gone is null or trim(text) <> ''").drop("gone", "gone id")
+    return changed.where(F.col("gone").isNull() | _has_text("text")).drop("gone", "gone id")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,14 +80,19 @@ def test_repeated_lines_go_except_the_earliest(spark):
     seen, expected = [], {}
     for i in sorted(texts):
         for line in texts[i]:
-            far = len(line) < lines.LEAST_LENGTH or all(_distance(line, other) > 1 for other in seen)
-            if far:
+            edits = int(len(line) >= lines.LEAST_LENGTH)
+            if all(_distance(line, other) > edits for other in seen):
                 expected.setdefault(i, []).append(line)
-            if len(line) >= lines.LEAST_LENGTH:
-                seen.append(line)
+            seen.append(line)
     assert {i: r.text for i, r in found.items()} == {i: "\n".join(t) for i, t in expected.items()} | {10: None, 11: ""}
 
 
+def test_short_lines_go_as_exact_repeats_only(spark):
+    texts = ["Step 1\n\nAll rights reserved.", "Step 2\n\nAll rights reserved.\n \t\nStep 1", "Step 2\n\nStep 1"]
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in found} == {0: (texts[0], 0), 1: ("Step 2\n\n \t", 2)}
+
+
 def test_line_dedup_takes_odd_rows(odd_documents, no_documents):
     rest = lines.drop_repeated_lines(odd_documents)
     assert rest.columns == [*odd_documents.columns, "lines_dropped"]
