@@ -28,6 +28,8 @@ from apportion.llm.shared import broadcast_if_small, read_input, staged, text_ke
 LEAST_LENGTH = 30
 #: Into how many blocks a line, and then each shared block, is cut.
 BLOCKS = (2, 12)
+#: Range of the hash that orders texts of the same id.
+TEXTS_OF_AN_ID = 10**9
 
 
 def _has_text(text: Column | str) -> Column:
@@ -36,14 +38,15 @@ def _has_text(text: Column | str) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, place, key, line)`` for each line that is not blank.
+    """``(doc_id, text_key, at, place, key, line)`` for each line that is not blank.
 
     ``place`` orders lines by document and position; lines of documents
-    without an id come last.
+    without an id come last. Texts that share an id are told apart by a hash.
     """
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(_has_text("line"))
-    order = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("at")
-    return split.select("doc_id", "at", order.cast("decimal(38,0)").alias("place"), text_key(F.col("line")).alias("key"), "line")
+    split = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line")).where(_has_text("line"))
+    order = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("decimal(20,0)") * F.lit(TEXTS_OF_AN_ID << 32).cast("decimal(19,0)")
+    order += F.pmod("text_key.a", F.lit(TEXTS_OF_AN_ID)) * F.lit(1 << 32) + F.col("at")
+    return split.select("doc_id", "text_key", "at", order.cast("decimal(38,0)").alias("place"), text_key(F.col("line")).alias("key"), "line")
 
 
 def _cuts(size: Column, blocks: int) -> list[Column]:
@@ -121,8 +124,8 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> Da
     that goes itself. Lines shorter than ``least_length`` characters go only
     as exact repeats, and blank lines stay.
     Documents that lose all their text are dropped; null and empty texts stay
-    as they are. Rows that share an id count as one document. Column
-    ``lines_dropped`` is added.
+    as they are. Rows that share both id and text count as one document.
+    Column ``lines_dropped`` is added.
     """
     lines = text_lines(docs)
     exact = lines.groupBy("key").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "kept")
@@ -130,13 +133,13 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> Da
     # A line can be in both tables; it then goes everywhere.
     repeated = staged(exact.unionByName(near), "repeated-lines")
     gone = lines.join(broadcast_if_small(repeated), "key").where("kept is null or place <> kept")
-    gone = gone.groupBy(F.col("doc_id").alias("gone id")).agg(F.collect_set("at").alias("gone"))
+    gone = gone.groupBy(F.col("doc_id").alias("gone id"), F.col("text_key").alias("gone text")).agg(F.collect_set("at").alias("gone"))
     gone = broadcast_if_small(staged(gone, "lines-to-drop"))
-    found = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("gone id")), "left")
+    found = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("gone id")) & (text_key(docs["text"]) == F.col("gone text")), "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at)), "\n")
     changed = found.withColumn("text", F.when(F.col("gone").isNotNull(), rest).otherwise(F.col("text")))
     changed = changed.withColumn("lines_dropped", F.coalesce(F.size("gone"), F.lit(0)))
-    return changed.where(F.col("gone").isNull() | _has_text("text")).drop("gone", "gone id")
+    return changed.where(F.col("gone").isNull() | _has_text("text")).drop("gone", "gone id", "gone text")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

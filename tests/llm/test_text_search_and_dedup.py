@@ -93,6 +93,13 @@ def test_short_lines_go_as_exact_repeats_only(spark):
     assert {r.doc_id: (r.text, r.lines_dropped) for r in found} == {0: (texts[0], 0), 1: ("Step 2\n\n \t", 2)}
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeated_lines(spark):
+    rows = [(1, "seen before"), (None, "seen before\nfirst"), (None, "only here\nsecond"), (None, "only there"), (7, "both\nx"), (7, "both\ny")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text for r in found if r.doc_id != 7} == {"seen before", "first", "only here\nsecond", "only there"}
+    assert {r.text for r in found if r.doc_id == 7} in ({"both\nx", "y"}, {"x", "both\ny"})
+
+
 def test_line_dedup_takes_odd_rows(odd_documents, no_documents):
     rest = lines.drop_repeated_lines(odd_documents)
     assert rest.columns == [*odd_documents.columns, "lines_dropped"]
