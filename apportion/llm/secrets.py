@@ -3,9 +3,10 @@
 Fixed patterns find assignments to names such as ``password``, access key
 ids and long hexadecimal strings. They miss credentials that stand alone.
 For these, every token that looks random is a candidate, and its hash is
-counted over the whole corpus by distinct repository and by distinct owner.
-A value that many owners have is a copied example; one that belongs to a
-single owner and a few repositories looks live, and its spans are added.
+looked up over the whole corpus by distinct text and by owner. A value is a
+copied example if no single owner has all the texts that hold it. Otherwise
+it looks live, and its spans are added. Copying a text to another owner
+changes nothing, since the first owner still has every text.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ NAMES = ("passw", "secret", "token", "api")
 VALUE_LENGTH, ACCESS_LENGTH = 8, 16
 #: Bits for each letter that a token needs to look random.
 RANDOM_BITS = 3.0
-#: A value of more owners, or of more repositories, is a copied example.
-MOST_OWNERS, MOST_REPOSITORIES = 1, 3
 
 
 def looks_random(token: str) -> bool:
@@ -69,9 +68,8 @@ def with_secrets(docs: DataFrame, owner: Column, keep: tuple[str, ...] = ("doc_i
     """The ``keep`` columns of ``docs`` with an array of the secrets in each whole text.
 
     Each has ``kind``, ``start``, ``end`` (code points, end exclusive) and the
-    hash of its ``value``. Texts stand for repositories, so that exact copies
-    count once; ``owner`` says whose they are, and unknown owners count as
-    none. A null text has no secrets. Values and texts are not kept.
+    hash of its ``value``. Exact copies count as one text of several owners.
+    ``owner`` says whose a text is, and unknown owners count as none. A null text has no secrets. Values and texts are not kept.
     """
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int, value: string>>")
@@ -82,11 +80,13 @@ def with_secrets(docs: DataFrame, owner: Column, keep: tuple[str, ...] = ("doc_i
     hashed = F.transform(name, lambda s: s.withField("value", F.xxhash64(s["value"])))
     scanned = staged(scanned.withColumn(name, hashed), "secrets")
     uses = scanned.select("secret owner", "secret text", F.explode(F.array_distinct(F.col(f"{name}.value"))).alias("value"))
-    owned = uses.groupBy("value").agg(F.count_distinct("secret owner").alias("owners"), F.count_distinct("secret text").alias("repositories"))
-    live = owned.where(f"owners <= {MOST_OWNERS} and repositories <= {MOST_REPOSITORIES}").select("value")
+    owned = uses.where(F.col("secret owner").isNotNull()).distinct()
+    most = owned.groupBy("value", "secret owner").count().groupBy("value").agg(F.max("count").alias("most"))
+    texts = owned.select("value", "secret text").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("texts"))
+    copied = most.join(texts, "value").where("most < texts").select("value")
     alone = F.filter(name, lambda s: s["kind"] == "live")
     texts = scanned.select(F.col("secret text").alias("text"), F.explode(alone).alias("s")).select("text", "s.value").distinct()
-    texts = texts.join(live, "value").groupBy("text").agg(F.collect_set("value").alias("live values"))
+    texts = texts.join(copied, "value", "left_anti").groupBy("text").agg(F.collect_set("value").alias("live values"))
     joined = scanned.join(texts, F.col("secret text") == F.col("text"), "left")
     kept = F.filter(name, lambda s: (s["kind"] != "live") | F.coalesce(F.array_contains("live values", s["value"]), F.lit(False)))
     return joined.select(*keep, kept.alias(name))

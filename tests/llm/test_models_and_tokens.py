@@ -71,6 +71,16 @@ def test_secrets_of_single_owners_are_added(spark):
     assert spans[4] == [("access", texts[4])] and spans[6] == [("hex", texts[6])]
 
 
+def test_copies_of_a_text_add_no_owner(spark):
+    # credentials made up for the test
+    often, copied, shared = "Qz81LmvX07TgbPkW3dRs", "Hy27RtbN94KsdMvC6xLp", "9f3KxQ7mZt2LwB8vRn5Y"
+    rows = [(f"{n} {often}", "b") for n in range(6)] + [(f"1 {copied}", "b"), (f"2 {copied}", "b"), (f"1 {copied}", "a"), (f"1 {copied}", None)]
+    rows += [(f"1 {shared}", "a"), (f"2 {shared}", "b"), (f"3 {shared}", "b")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.with_secrets(docs, F.col("source")).collect()}
+    assert found == {i: [] if shared in text else ["live"] for i, (text, _) in enumerate(rows)}
+
+
 def test_secrets_take_odd_rows(odd_documents, no_documents):
     assert secrets.with_secrets(odd_documents, F.col("source")).count() == odd_documents.count()
     assert secrets.with_secrets(no_documents, F.col("source")).count() == 0
