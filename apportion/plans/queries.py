@@ -286,13 +286,6 @@ def geo_impact_local_rates(spark: SparkSession, folder: str) -> DataFrame:
     return impact.geo_impact_local_rates(m.cumulative, weights, m.preset.local_rate_even_respondents)
 
 
-def second_programme_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Claims and losses per geography without and with the second programme's claims."""
-    m = _model(spark, folder)
-    both = ClaimsModel(m.inputs, m.preset, with_supplement=True)
-    return impact.compare_programmes(m.geo_impact, both.geo_impact)
-
-
 def period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the period."""
     m = _model(spark, folder)

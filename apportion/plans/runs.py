@@ -176,6 +176,32 @@ def impact_report_run(
     return _sector_order(sectors, preset.total_label)
 
 
+def second_programme_impact(
+    spark: SparkSession, folder: str, out: str | None = None, preset: Preset = DEFAULT
+) -> DataFrame:
+    """Both impact tables with the second programme's claims, and how they change each geography.
+
+    Writes ``sector_impact_all`` and ``geo_impact_all``, which include the
+    second programme, and ``geo_impact``, which does not. Saved coverage rates
+    are reused as in ``impact_report_run``. Returns claims and losses per
+    geography without and with the second programme, from the stored tables.
+    """
+    root = output_folder(spark, folder, out)
+    m = ClaimsModel.from_folder(spark, folder, preset)
+    coverage = reuse_or_stage(
+        spark,
+        f"{root}/coverage_rates",
+        coverage_inputs(spark, folder, preset),
+        lambda: survey.coverage_rates(m.inputs.survey_persons, preset),
+    )
+    both = ClaimsModel(m.inputs, preset, with_supplement=True)
+    cumulative = stage(both.cumulative, f"{root}/cumulate_periods_all")
+    stage(impact.sector_impact(cumulative, coverage, preset.total_label), f"{root}/sector_impact_all")
+    geos = stage(impact.geo_impact(cumulative, coverage, preset.display_alias), f"{root}/geo_impact_all")
+    first = stage(impact.geo_impact(m.cumulative, coverage, preset.display_alias), f"{root}/geo_impact")
+    return impact.compare_programmes(first, geos)
+
+
 def report_csv_export(
     spark: SparkSession, folder: str, out: str | None = None, preset: Preset = DEFAULT
 ) -> DataFrame:

@@ -113,12 +113,18 @@ def test_stored_and_published_doubles_are_those_of_the_input(spark, small):
     assert {r.emp for r in queries.exposure_table(spark, small).collect()} <= employment
 
 
-def test_second_programme_adds_claims_where_it_has_counts(spark, small):
-    rows = queries.second_programme_impact(spark, small).collect()
+def test_second_programme_adds_claims_where_it_has_counts(spark, small, tmp_path):
+    out = str(tmp_path / "out")
+    rows = runs.second_programme_impact(spark, small, out).collect()
     assert len(rows) == queries.geo_impact(spark, small).count()
     known = [r for r in rows if r.emp_change is not None and r.emp_change_all is not None]
     assert all(r.emp_change_all >= r.emp_change * (1 - 1e-12) and r.ephi_change_all >= r.ephi_change * (1 - 1e-12) for r in known)
     assert any(r.emp_change_all > r.emp_change + 1 for r in known)
+    stored = {r.statename: r.emp_change for r in spark.read.parquet(f"{out}/geo_impact_all").collect()}
+    assert stored == {r.statename: r.emp_change_all for r in rows}
+    before = {r.sectorname: r.emp_change for r in queries.sector_impact(spark, small).collect()}
+    sectors = {r.sectorname: r.emp_change for r in spark.read.parquet(f"{out}/sector_impact_all").collect()}
+    assert sectors.keys() == before.keys() and sectors[DEFAULT.total_label] > before[DEFAULT.total_label] + 1
 
 
 def test_weeks_merged_earlier_survive_a_later_merge(spark, small, tmp_path):
