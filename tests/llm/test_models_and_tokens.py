@@ -71,6 +71,12 @@ def test_secrets_of_single_owners_are_added(spark):
     assert spans[4] == [("access", texts[4])] and spans[6] == [("hex", texts[6])]
 
 
+def test_long_tokens_are_candidates():
+    # a signature made up for the test
+    signature = "Qz81LmvX07TgbPkW3dRs-_" * 16
+    assert secrets.find_secrets(f"see {signature}.") == [("live", 4, 4 + len(signature), signature)]
+
+
 def test_copies_of_a_text_add_no_owner(spark):
     # credentials made up for the test
     often, copied, shared = "Qz81LmvX07TgbPkW3dRs", "Hy27RtbN94KsdMvC6xLp", "9f3KxQ7mZt2LwB8vRn5Y"
