@@ -5,8 +5,9 @@ window of an item (``WINDOW`` consecutive words), the two rarest terms are
 looked up: their postings, with word positions, are stored. Lists are
 intersected after taking off each term's offset in the item, so a text that
 holds a window has both terms at the same difference. What remains is compared
-word by word. Terms that are merely close to their places give proximity
-matches: all words of a window, in any order, within a few words more.
+word by word. Where both terms merely stand close together in the text, all
+places around them are checked for proximity matches: all words of a window,
+in any order, within a few words more.
 
 Equal texts are searched once. All work on texts is DataFrame functions.
 """
@@ -20,8 +21,10 @@ from apportion.llm.shared import broadcast_if_small, lower_ascii, read_input, st
 
 WINDOW = 10
 RARE_TERMS = 2
-#: How many words a term of a proximity match may be away from its place.
+#: How many words a term of a proximity match may be outside its window, on either side.
 SLACK = 3
+#: The most words that a proximity match spans.
+SPAN = WINDOW + 2 * SLACK
 #: What separates words: ASCII characters other than digits and letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -38,17 +41,24 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def rare_terms(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(term, item, place, need)``: the terms to look up, the rarest of every window by their count in the texts."""
+    """``(term, item, place, need)``: the terms to look up, the rarest of every window by their count in the texts.
+
+    A term that a window repeats is taken once, at its first place there.
+    ``need`` is how many terms every window of the item has at least.
+    """
     terms = items.select("item", F.posexplode("words").alias("place", "term"))
     vocabulary = broadcast_if_small(staged(terms.select("term").distinct(), "benchmark-terms"))
     counts = texts.select(F.explode("words").alias("term")).join(vocabulary, "term", "left_semi").groupBy("term").count()
     counted = terms.join(counts, "term", "left").fillna(0, ["count"])
     each = counted.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("place", "count", "term"))).alias("terms"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("terms") - (WINDOW - 1)))
-    by_count = F.transform("terms", lambda t: F.struct(t["count"].alias("count"), t["place"].alias("place"), t["term"].alias("term")))
-    rarest = F.flatten(F.transform(starts, lambda s: F.slice(F.array_sort(F.slice(by_count, s, WINDOW)), 1, RARE_TERMS)))
-    need = F.least(F.size("terms"), F.lit(RARE_TERMS)).alias("need")
-    return each.select("item", need, F.inline(F.array_distinct(rarest))).select("term", "item", "place", "need")
+    by_count = F.transform("terms", lambda t: F.struct(t["count"].alias("count"), t["term"].alias("term"), t["place"].alias("place")))
+    window = lambda s: F.array_sort(F.slice(by_count, s, WINDOW))
+    first = lambda those: F.filter(those, lambda t, i: (i == 0) | (F.get(those, i - 1)["term"] != t["term"]))
+    rarest = F.transform(F.transform(starts, window), lambda those: F.slice(first(those), 1, RARE_TERMS))
+    chosen = each.select("item", rarest.alias("rarest"))
+    need = F.array_min(F.transform("rarest", F.size)).alias("need")
+    return chosen.select("item", need, F.inline(F.array_distinct(F.flatten("rarest")))).select("term", "item", "place", "need")
 
 
 def _common_places(words: Column, item: Column, shift: Column) -> Column:
@@ -59,12 +69,18 @@ def _common_places(words: Column, item: Column, shift: Column) -> Column:
     return F.transform(F.filter(starts, there), lambda s: s + shift)
 
 
-def _close_by(words: Column, item: Column, shift: Column) -> Column:
-    """Whether all words of some window stand within ``SLACK`` words of its place."""
+def _close_by(words: Column, item: Column, block: Column) -> Column:
+    """Whether all words of some window stand together, with ``SLACK`` words more on either side.
+
+    Looks at every such span of the text whose first rare term can be in the block of ``SPAN`` words.
+    """
     size = F.least(F.size(item), F.lit(WINDOW))
-    begin = lambda s: F.greatest(s + shift - SLACK, F.lit(0))
-    around = lambda s: F.slice(words, begin(s) + 1, F.greatest(s + shift + size + SLACK - begin(s), F.lit(0)))
-    return F.exists(F.sequence(F.lit(0), F.size(item) - size), lambda s: F.size(F.array_except(F.slice(item, s + 1, size), around(s))) == 0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(item) - size), lambda s: F.slice(item, s + 1, size))
+    begin = F.greatest(block * SPAN - (SPAN - 1), F.lit(0))
+    inside = lambda window, start, length: F.size(F.array_except(window, F.slice(words, start + 1, length))) == 0
+    near = F.filter(windows, lambda w: inside(w, begin, F.lit(3 * SPAN)))
+    spans = F.sequence(begin, F.greatest(begin, block * SPAN + SPAN - 1))
+    return F.exists(near, lambda w: F.exists(spans, lambda b: inside(w, b, size + 2 * SLACK)))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -79,17 +95,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     terms = broadcast_if_small(staged(rare_terms(items, texts), "rare-terms"))
     wanted = broadcast_if_small(staged(terms.select("term").distinct(), "rare-vocabulary"))
     postings = staged(texts.select("key", F.posexplode("words").alias("at", "term")).join(wanted, "term", "left_semi"), "postings")
-    shifts = postings.join(terms, "term").groupBy("key", "item", (F.col("at") - F.col("place")).alias("shift"), "need").count()
-    exact = shifts.where("count >= need").select("key", "item", "shift")
-    width = 2 * SLACK + 2
-    groups = F.array(F.floor(F.col("shift") / width) * 2, F.floor((F.col("shift") + width // 2) / width) * 2 + 1)
-    close = shifts.select("*", F.explode(groups).alias("group")).groupBy("key", "item", "group", "need")
-    close = close.agg(F.sum("count").alias("count"), F.max_by("shift", "count").alias("shift")).where("count >= need")
-    found = staged(exact.unionByName(close.select("key", "item", "shift")).distinct(), "aligned-items")
+    spots = postings.join(terms, "term")
+    shifts = spots.groupBy("key", "item", (F.col("at") - F.col("place")).alias("shift"), "need").count()
+    exact = shifts.where("count >= need").groupBy("key", "item").agg(F.collect_list("shift").alias("shifts"))
+    # Two terms of a span share the block of the first one, if each also counts for the block before its own.
+    block = F.floor(F.col("at") / SPAN).cast("int")
+    blocks = spots.select("key", "item", "need", "term", F.explode(F.array(block - 1, block)).alias("block")).where("block >= 0").distinct()
+    close = blocks.groupBy("key", "item", "block", "need").count().where("count >= need")
+    close = close.groupBy("key", "item").agg(F.collect_list("block").alias("blocks"))
+    found = staged(close.join(exact, ["key", "item"], "left"), "aligned-items")
     keys = broadcast_if_small(staged(found.select("key").distinct(), "aligned-texts"))
     held = staged(texts.join(keys, "key", "left_semi").dropDuplicates(["key"]), "aligned-words")
     pairs = found.join(held, "key").join(broadcast_if_small(items.withColumnRenamed("words", "asked")), "item")
-    pairs = pairs.select("key", "ids", _common_places(F.col("words"), F.col("asked"), F.col("shift")).alias("starts"), _close_by(F.col("words"), F.col("asked"), F.col("shift")).alias("close"), F.least(F.size("asked"), F.lit(WINDOW)).alias("size"))
+    shifts = F.coalesce("shifts", F.array().cast("array<int>"))
+    starts = F.flatten(F.transform(shifts, lambda shift: _common_places(F.col("words"), F.col("asked"), shift)))
+    close = F.exists("blocks", lambda block: _close_by(F.col("words"), F.col("asked"), block))
+    pairs = pairs.select("key", "ids", starts.alias("starts"), close.alias("close"), F.least(F.size("asked"), F.lit(WINDOW)).alias("size"))
     inside = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("size") - 1))))
     pairs = pairs.where((F.size("starts") > 0) | F.col("close")).select("key", "ids", "starts", inside.alias("inside"))
     listed = lambda those: F.array_distinct(F.flatten(F.collect_set(those)))

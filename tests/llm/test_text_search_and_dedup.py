@@ -152,6 +152,15 @@ def test_words_moved_a_little_give_a_proximity_match(spark):
     assert {r.doc_id: r.near for r in found.select("doc_id", F.col("benchmark.near_ids").alias("near")).collect()} == {1: ["7"], 2: None}
 
 
+def test_words_in_any_order_give_a_proximity_match(spark):
+    words, others = prose(30, 10).split(), prose(31, 40)
+    orders = [words[::-1], *([*words[i:j][::-1], *words[:i], *words[j:]] for i in range(0, 9, 2) for j in (i + 2, 10))]
+    texts = [f"{others} {' '.join(order)} {others}" for order in orders] + [f"{' '.join(words[:5])} {others} {' '.join(words[5:])}"]
+    found = decontamination.with_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
+    near = {r.doc_id: r.benchmark and (r.benchmark.near_ids or r.benchmark.item_ids) for r in found.collect()}
+    assert near == {i: ["7"] for i in range(len(orders))} | {len(orders): None}
+
+
 def test_decontamination_takes_odd_rows(spark, odd_documents, no_documents):
     items = spark.createDataFrame([(1, prose(1, 60)), (None, prose(2, 9))], "item_id long, text string")
     found = decontamination.with_matches(odd_documents, items).collect()
