@@ -1,12 +1,11 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint has 64 bits; a bit is set if it is set in more than half of
 the hashes of the text's word shingles. Two fingerprints are linked when
 they differ in at most ``max_bits`` bits, and linked documents form groups.
 
-Search: a fingerprint is cut into segments, and the small Hamming ball around
-each segment's value is enumerated, with the other segments as they are. All
-entries go into one table. Two fingerprints within the allowed distance
+Search: the values within half the allowed distance of each fingerprint (its
+Hamming ball) are enumerated, and all entries go into one table. Two fingerprints within the allowed distance
 always share an entry, because the differing bits can be split between
 them; and all that share an entry are within that distance, so each is
 linked to the entry's smallest only. A group of near copies therefore costs
@@ -28,7 +27,6 @@ from apportion.llm.shared import broadcast_if_small, read_input, staged
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENTS = 2
 HASH_SEED = 42
 CHUNK = 1 << 16
 
@@ -67,24 +65,22 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = S
     return docs.withColumn(name, fingerprint(F.col(text)))
 
 
-def ball(bits: int, segments: int, radius: int) -> list[int]:
-    """Masks that flip at most ``radius`` bits of a ``bits``-wide value, taken segment by segment."""
-    width = -(-bits // segments)
-    cut = [range(i, min(i + width, bits)) for i in range(0, bits, width)]
+def ball(bits: int, radius: int) -> list[int]:
+    """Masks that flip at most ``radius`` bits of a ``bits``-wide value."""
     masks = {0}
     for _ in range(radius):
-        masks |= {m ^ (1 << b) for m in masks for segment in cut for b in segment}
+        masks |= {m ^ (1 << b) for m in masks for b in range(bits)}
     return sorted(masks)
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(hi, lo)`` that connect all distinct ``fingerprint`` values within ``max_bits`` bits.
 
     Only links needed for connectivity are made: each fingerprint goes to
     the smallest one stored under an entry that it shares.
     """
-    inner = set(ball(64, segments, max_bits // 2))
-    masks = ball(64, segments, -(-max_bits // 2))
+    inner = set(ball(64, max_bits // 2))
+    masks = ball(64, -(-max_bits // 2))
     table = F.array(*(F.struct(F.lit(np.uint64(m).astype(np.int64).item()).cast("long").alias("mask"), F.lit(m in inner).alias("inner")) for m in masks))
     entries = fingerprints.select("fingerprint").distinct().select("fingerprint", F.inline(table))
     entries = entries.select("fingerprint", F.expr("fingerprint ^ mask").alias("entry"), F.expr("if(inner, fingerprint, null)").alias("stored"))
