@@ -68,6 +68,7 @@ class Preset:
     # weekly headline series
     headline_components: tuple[str, ...] = ("c3", "c7")
     first_week: date = date(2020, 3, 14)
+    last_reported_week: date = date(2020, 5, 16)
 
     # advance release appended as one more week
     release_column: str = "initialclaims_may23"

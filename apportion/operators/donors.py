@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.columns import date_lit, ratio, strict_sum, within_tolerance
+from apportion.operators.dimensions import area_code_geo
 
 RATE_COLUMNS = ("endweek", "sector", "basis_shock_industry")
 
@@ -48,13 +49,13 @@ def carry_forward(rates: DataFrame, anchor: date, targets: Sequence[date]) -> Da
 
     Done in one pass: each anchor row explodes into itself and its copies,
     every other row into itself. A sector absent on the anchor week gets
-    no copies.
+    no copies. Further columns of ``rates`` are kept.
     """
     weeks = F.when(
         F.col("endweek") == date_lit(anchor),
         F.array(date_lit(anchor), *[date_lit(t) for t in targets]),
     ).otherwise(F.array(F.col("endweek")))
-    return rates.select(F.explode(weeks).alias("endweek"), "sector", "basis_shock_industry")
+    return rates.select(F.explode(weeks).alias("endweek"), *(c for c in rates.columns if c != "endweek"))
 
 
 def donor_panel_audit(donors: DataFrame, area_employment: DataFrame) -> DataFrame:
@@ -197,3 +198,27 @@ def donor_headline_share(
         "geographies",
         "donors",
     )
+
+
+def donor_employment_check(donors: DataFrame, periods: DataFrame, quarters: DataFrame, area_employment: DataFrame, tolerance: float) -> DataFrame:
+    """Do donors' employment figures, and the employment table, describe the quarter that each donor states?
+
+    A quarter's employment is the mean of its three months. Values that are absent give null answers.
+    """
+    stated = (F.col("month1") + F.col("month2") + F.col("month3")) / 3
+    quarters = quarters.select(area_code_geo(), F.col("industry_code").alias("sector"), "year", "quarter", stated.alias("emp_stated"))
+    areas = area_employment.select(area_code_geo(), F.col("industry_code").alias("sector"), F.col("emp").alias("emp_area"))
+    found = donors.select("stateabb", "statefips", "sector", "emp").distinct().join(periods, ["stateabb", "sector"], "left")
+    found = found.join(quarters, ["statefips", "sector", "year", "quarter"], "left").join(areas, ["statefips", "sector"], "left")
+    return found.select(
+        "stateabb",
+        "statefips",
+        "sector",
+        "emp",
+        "year",
+        "quarter",
+        "emp_stated",
+        "emp_area",
+        within_tolerance("emp", "emp_stated", tolerance).alias("donor_matches"),
+        within_tolerance("emp_area", "emp_stated", tolerance).alias("area_matches"),
+    )

@@ -39,15 +39,19 @@ def _rates_present(coverage: DataFrame) -> DataFrame:
     )
 
 
-def _sector_rows(cumulative: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Per sector: claims, employment, first name, rate and losses (rate may be absent)."""
-    by_sector = cumulative.groupBy("sector").agg(
+def sector_claims(cumulative: DataFrame) -> DataFrame:
+    """Claims and employment per sector, with the first of its names and the number of cells behind them."""
+    return cumulative.groupBy("sector").agg(
         F.min("sectorname").alias("sectorname"),
         strict_sum("ic").alias("emp_change"),
         strict_sum("emp").alias("emp"),
         F.count(F.lit(1)).alias("_cells"),
     )
-    return by_sector.join(_rates_present(coverage), "sector", "left").withColumn(
+
+
+def sector_rows(cumulative: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Per sector: claims, employment, first name, rate and losses (rate may be absent)."""
+    return sector_claims(cumulative).join(_rates_present(coverage), "sector", "left").withColumn(
         "ephi_change", F.col("emp_change") * F.col("ephi_rate")
     )
 
@@ -81,7 +85,7 @@ def sector_impact(cumulative: DataFrame, coverage: DataFrame, total_label: str)
     Sector rows and the total come out of one ``rollup`` over the per-sector
     table (about twenty rows), so the allocation upstream runs once.
     """
-    sectors = _sector_rows(cumulative, coverage)
+    sectors = sector_rows(cumulative, coverage)
     rolled = sectors.rollup("sector").agg(
         F.grouping("sector").alias("_grouping"),
         F.min("sectorname").alias("sectorname"),
@@ -110,7 +114,7 @@ def sector_impact(cumulative: DataFrame, coverage: DataFrame, total_label: str)
 
 def period_totals(cumulative: DataFrame, coverage: DataFrame, total_label: str) -> DataFrame:
     """One-row summary: total claims, losses, employment and the two shares."""
-    total = _total_row(_sector_rows(cumulative, coverage), total_label)
+    total = _total_row(sector_rows(cumulative, coverage), total_label)
     return total.select(
         F.col("emp_change").alias("total_claims"),
         F.col("ephi_change").alias("total_impact"),

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apportion.functions.columns import date_array, date_lit, parse_mdy, strict_sum
+from apportion.functions.columns import date_array, date_lit, parse_mdy, ratio, strict_sum
 
 HEADLINE_COLUMNS = ("stateabb", "endweek", "ic_headline")
 
@@ -210,3 +210,71 @@ def weekly_headline_totals(headlines: DataFrame) -> DataFrame:
     return headlines.groupBy("stateabb", "endweek").agg(
         strict_sum("ic_headline").cast("bigint").alias("ic_headline")
     )
+
+
+def continuing_claims_impact(
+    weekly_claims: DataFrame, allocated: DataFrame, coverage: DataFrame, base_week: date, first_week: date
+) -> DataFrame:
+    """Losses of people who still claim each week, beside losses added up from all claims so far.
+
+    People still claiming are the continued weeks claimed beyond those of ``base_week``. They are taken to
+    have had coverage as often as all claimants to date. Of reports that differ for one geography and
+    week, the largest count is used. A loss is null if a term of its sums is unknown.
+    """
+    reports = weekly_claims.select(F.col("st").alias("stateabb"), parse_mdy("rptdate").alias("endweek"), "c8")
+    reports = reports.where(F.col("endweek") >= date_lit(base_week)).groupBy("stateabb", "endweek").agg(F.max("c8").alias("c8"))
+    geo = Window.partitionBy("stateabb")
+    base = F.max(F.when(F.col("endweek") == date_lit(base_week), F.col("c8"))).over(geo)
+    reports = reports.withColumn("still_claiming", F.col("c8") - base).where(F.col("endweek") >= date_lit(first_week))
+    rated = allocated.where(F.col("endweek") >= date_lit(first_week)).join(F.broadcast(coverage.select("sector", "ephi_rate")), "sector")
+    loss = F.col("ic") * F.col("ephi_rate")
+    weekly = rated.groupBy("stateabb", "endweek").agg(
+        F.count(F.lit(1)).alias("n"), F.count(loss).alias("known"), F.sum("ic").alias("ic"), F.sum(loss).alias("loss")
+    )
+    so_far = geo.orderBy("endweek").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Weeks with claims but without a report count too, so the running sums cover both.
+    both = reports.withColumn("reported", F.lit(True)).join(weekly, ["stateabb", "endweek"], "full")
+    both = both.withColumns({c: F.sum(c).over(so_far) for c in ("n", "known", "ic", "loss")}).where("reported")
+    to_date = F.when(F.col("known") == F.col("n"), F.col("loss"))
+    return both.select(
+        "stateabb", "endweek", "still_claiming", (F.col("still_claiming") * ratio(to_date, "ic")).alias("ephi_still"), to_date.alias("ephi_to_date")
+    )
+
+
+def _distinctive(name):
+    """Name in lower case without footnote marks, outer white space and a leading article."""
+    return F.regexp_replace(F.regexp_replace(F.lower(name), r"(?U)^\s+|[\s*]+$", ""), "^the ", "")
+
+
+def _one_deleted(names):
+    """The names, and each of them without one character."""
+    shorter = lambda s: F.transform(F.sequence(F.lit(0), F.length(s)), lambda i: F.concat(s.substr(F.lit(1), i), s.substr(i + 2, F.length(s))))
+    return F.array_distinct(F.flatten(F.transform(names, shorter)))
+
+
+def match_release_names(release: DataFrame, geos: DataFrame, name_column: str = "STATE", max_distance: int = 2) -> DataFrame:
+    """Release rows with the geographies whose names are nearest to theirs, at most ``max_distance`` edits away.
+
+    Adds ``stateabb``, ``distance`` and ``status``: 'exact' or 'near' for a single candidate, 'ambiguous' for
+    several at the same distance (a row for each), 'none' without any (nulls). Case, footnote marks, outer
+    white space and a leading article do not count.
+
+    Names within n edits become equal when up to n characters are deleted from each, so only names that
+    share such a variant are compared.
+    """
+
+    def variants(names: DataFrame, name: str) -> DataFrame:
+        found = F.array(F.col(name))
+        for _ in range(max_distance):
+            found = _one_deleted(found)
+        return names.select("*", F.explode(found).alias("variant"))
+
+    asked = release.select(_distinctive(name_column).alias("asked")).distinct()
+    known = geos.select(_distinctive("statename").alias("known"), "stateabb").distinct()
+    pairs = variants(asked, "asked").join(variants(known, "known"), "variant").select("asked", "known", "stateabb").distinct()
+    pairs = pairs.withColumn("distance", F.levenshtein("asked", "known")).where(F.col("distance") <= max_distance)
+    name = Window.partitionBy("asked")
+    nearest = pairs.withColumn("least", F.min("distance").over(name)).where("distance = least").select("asked", "stateabb", "distance").distinct()
+    status = F.when(F.count(F.lit(1)).over(name) > 1, "ambiguous").when(F.col("distance") == 0, "exact").otherwise("near")
+    found = release.withColumn("asked", _distinctive(name_column)).join(nearest.withColumn("status", status), "asked", "left")
+    return found.withColumn("status", F.coalesce("status", F.lit("none"))).drop("asked")

@@ -33,8 +33,8 @@ def survey_universe(persons: DataFrame, preset: Preset) -> DataFrame:
     return persons.where(universe_condition(preset))
 
 
-def rated_workers(persons: DataFrame, preset: Preset) -> DataFrame:
-    """Universe rows with a known outcome and weight, their sector and outcome weight."""
+def rated_workers(persons: DataFrame, preset: Preset, *keep: str) -> DataFrame:
+    """Universe rows with a known outcome and weight: their sector, weight and outcome, and the columns ``keep``."""
     w = F.col(preset.weight_column)
     covered = F.col(preset.outcome_column) == preset.outcome_value
     return (
@@ -45,6 +45,7 @@ def rated_workers(persons: DataFrame, preset: Preset) -> DataFrame:
             range_recode("industry", preset.sector_ranges).alias("sector"),
             w.alias("_weight"),
             covered.alias("_covered"),
+            *keep,
         )
     )
 

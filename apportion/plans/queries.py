@@ -8,10 +8,12 @@ precision; only the display tables round.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apportion.config import DEFAULT, saturdays
-from apportion.operators import allocation, dimensions, donors, impact, series, survey
+from apportion.operators import allocation, dimensions, donors, impact, margins, replicates, scenarios, series, survey, workers
 from apportion.plans.model import ClaimsModel
+from apportion.session import shared_folder
 from apportion.sources.tables import read_table
 
 
@@ -292,6 +294,76 @@ def period_totals(spark: SparkSession, folder: str) -> DataFrame:
     return impact.period_totals(m.cumulative, m.coverage, m.preset.total_label)
 
 
+def impact_standard_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage rates and losses by sector and in total, with their sampling errors."""
+    m = _model(spark, folder)
+    rates = replicates.replicate_rates(m.inputs.survey_persons, m.inputs.survey_households, m.inputs.survey_clusters, m.preset)
+    return replicates.with_standard_errors(impact.sector_claims(m.cumulative), rates, m.preset.total_label)
+
+
+def allocation_rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Total losses without each donor in turn, and how far a single geography's losses move."""
+    m = _model(spark, folder)
+    p = m.preset
+    rates = donors.carry_forward(scenarios.rates_without_each_donor(m.donor_panel), p.carry_anchor, p.carry_targets)
+    return scenarios.donor_influence(m.donor_panel, rates, m.exposure, m.headlines, m.geos, m.sectors, m.coverage, p.first_cumulated_week)
+
+
+def publication_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each weekly publication would have said, beside today's figures for the same weeks."""
+    m = _model(spark, folder)
+    p = m.preset
+    weeks = saturdays(p.first_cumulated_week, p.last_reported_week)
+    shares = scenarios.cell_shares(m.exposure, F.broadcast(m.rates))
+    return scenarios.publication_vintages(m.inputs.weekly_claims, p.headline_components, shares, m.geos, m.sectors, m.coverage, weeks)
+
+
+def correction_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """National claims and losses with known input faults mended, one at a time and all together."""
+    m = _model(spark, folder)
+    p = m.preset
+    release = series.release_rows(m.inputs.advance_release, m.geos, p.release_column, p.release_week)
+    cleaned = series.clean_release_names(m.inputs.advance_release, m.geos)
+    cleaned = series.release_rows(cleaned, m.geos, p.release_column, p.release_week)
+    headlines = scenarios.corrected_headlines(m.headline_series, release, cleaned)
+    rates = scenarios.rates_with_and_without_split(m.donor_panel, m.split_combined, p.combined_geo, p.combined_code)
+    rates = donors.carry_forward(rates, p.carry_anchor, p.carry_targets)
+    return scenarios.correction_effects(headlines, rates, m.exposure, m.geos, m.sectors, m.coverage, p.first_cumulated_week)
+
+
+def household_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Losses by sector with the dependants in the workers' households."""
+    m = _model(spark, folder)
+    dependants = workers.dependants_per_worker(m.inputs.survey_persons, m.preset)
+    return workers.household_impact(m.cumulative, m.coverage, dependants, m.preset.total_label)
+
+
+def impact_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """National claims and losses by sex and age group."""
+    m = _model(spark, folder)
+    return workers.impact_by_demographics(m.cumulative, m.coverage, m.inputs.survey_persons, m.preset)
+
+
+def continuing_claims_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Losses of people still claiming each week, beside losses from all claims so far."""
+    m = _model(spark, folder)
+    p = m.preset
+    return series.continuing_claims_impact(m.inputs.weekly_claims, m.allocated, m.coverage, p.first_week, p.first_cumulated_week)
+
+
+def donor_employment_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Do employment figures describe the quarter that each donor states?"""
+    tables = ("donor_claims", "donor_employment_periods", "employment_quarters", "area_employment")
+    return donors.donor_employment_check(*(read_table(spark, folder, name) for name in tables), DEFAULT.balance_tolerance)
+
+
+def two_margin_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per geography, sector and week that add up to geographies' headlines and to sector totals."""
+    shared_folder(spark)
+    m = _model(spark, folder)
+    return margins.fit_two_margins(margins.seed_cells(m.headlines, m.exposure, m.rates).checkpoint())
+
+
 def labelled_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage rates labelled with sector names."""
     m = _model(spark, folder)

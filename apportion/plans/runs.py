@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apportion.config import DEFAULT, Preset
+from apportion.config import DEFAULT, UNITED_STATES, Preset
 from apportion.functions.columns import date_lit
 from apportion.operators import impact, ingest, report, series, survey
 from apportion.plans.model import ClaimsModel
@@ -34,7 +34,7 @@ from apportion.sources.stores import (
     write_csv_file,
     write_table,
 )
-from apportion.sources.tables import read_table
+from apportion.sources.tables import CsvInputs, read_table
 
 SECTOR_REPORT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in
@@ -202,6 +202,28 @@ def second_programme_impact(
     return impact.compare_programmes(first, geos)
 
 
+def csv_impact_run(
+    spark: SparkSession, folder: str, survey_folder: str, out: str | None = None, preset: Preset = UNITED_STATES
+) -> DataFrame:
+    """The whole batch from CSV files, with the settings for the states' own codes.
+
+    ``folder`` holds one CSV file (or folder of them) per input table, and ``survey_folder`` the survey as
+    Parquet. Writes both impact tables as CSV with a header (``sector_impact.csv``, ``geo_impact.csv``) and the
+    donor panel with the combined sector split (``replace_combined``). Returns the geography impact table.
+    """
+    root = output_folder(spark, folder, out)
+    m = ClaimsModel(CsvInputs(spark, folder, survey_folder), preset)
+    write_table(m.replace_combined, f"{root}/replace_combined")
+    coverage = stage(m.coverage, f"{root}/coverage_rates")
+    cumulative = stage(m.cumulative, f"{root}/cumulate_periods")
+    sectors = impact.sector_impact(cumulative, coverage, preset.total_label)
+    geos = stage(impact.geo_impact(cumulative, coverage, preset.display_alias), f"{root}/geo_impact")
+    is_total = F.col("sectorname") == preset.total_label
+    write_csv_file(sectors.withColumn("_is_total", is_total), f"{root}/sector_impact.csv", ("_is_total", "sectorname"))
+    write_csv_file(geos, f"{root}/geo_impact.csv", ("statename",))
+    return geos
+
+
 def report_csv_export(
     spark: SparkSession, folder: str, out: str | None = None, preset: Preset = DEFAULT
 ) -> DataFrame:

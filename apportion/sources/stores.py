@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV dialect of the exports: header row, fields quoted only when needed,
-# inner quotes doubled, missing values written as NA
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NA"}
+# inner quotes doubled, missing values written as NA, blanks around values kept
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "NA",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # metadata key of a staged table's first column
 MADE_FROM = "made_from"
@@ -100,9 +107,11 @@ def write_csv_file(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a small display table as one CSV file (in folder ``path``) in ``order``.
 
     Display tables have one row per sector or geography, so a single
-    writer task is bounded; the rows are sorted inside that task.
+    writer task is bounded; the rows are sorted inside that task. Columns of ``order`` that start with an
+    underscore are not written.
     """
-    df.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows = df.coalesce(1).sortWithinPartitions(*order).drop(*(c for c in order if c.startswith("_")))
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -13,7 +13,7 @@ rows that become unusable. Codes such as area and sector codes stay strings:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ _TYPES = {
     "DOUBLE": T.DoubleType(),
     "DATE": T.DateType(),
     "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "ARRAY<DOUBLE>": T.ArrayType(T.DoubleType()),
 }
 
 
@@ -68,6 +69,16 @@ SCHEMAS: dict[str, T.StructType] = {
         "person_id BIGINT, h_seq BIGINT, pulineno INT, gestfips INT, prpertyp INT, a_age INT, "
         "a_sex INT, industry INT, clwk INT, hi INT, marsupwt DOUBLE"
     ),
+    # sampling cluster of each survey household
+    "survey_households": _schema("h_seq BIGINT, cluster_id BIGINT"),
+    # replicate weight factors of each sampling cluster
+    "survey_clusters": _schema("cluster_id BIGINT, factors ARRAY<DOUBLE>"),
+    # monthly employment by area, sector and quarter
+    "employment_quarters": _schema(
+        "area_fips STRING, industry_code STRING, year INT, quarter INT, month1 BIGINT, month2 BIGINT, month3 BIGINT"
+    ),
+    # quarter that each donor states for its employment figures
+    "donor_employment_periods": _schema("stateabb STRING, sector STRING, year INT, quarter INT"),
 }
 
 
@@ -96,14 +107,14 @@ class ClaimsInputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> ClaimsInputs:
-        return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+        return cls(**{f.name: read_table(spark, folder, f.name) for f in fields(cls)})
 
 
 class FolderInputs:
     """The raw tables of one run in a folder, each read the first time it is used.
 
     Offers the same attributes as ``ClaimsInputs``; a query that needs two
-    of the tables never opens the other five.
+    of the tables never opens the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -113,34 +124,36 @@ class FolderInputs:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        table = read_table(self._spark, self._folder, name)
+        table = self._read(name)
         setattr(self, name, table)
         return table
 
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._folder, name)
+
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export of table ``name`` (header row, ``NA`` or empty for missing).
+    """Read a CSV export of table ``name`` (header row; empty fields are missing, and so is ``NA`` in number columns).
 
     Every field is read as text and then converted by column name with
     ``try_cast``, so a malformed number becomes null instead of failing the
-    job, and codes with leading zeros keep them. A column that the file
-    lacks reads as null.
+    job, and codes keep their leading zeros. Text stays as it is: a geography may be abbreviated NA.
+    A column that the file lacks reads as null.
     """
     schema = SCHEMAS[name]
-    text = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "NA")
-        .option("inferSchema", "false")
-        .csv(path)
-    )
+    text = spark.read.option("header", "true").option("quote", '"').option("escape", '"').option("inferSchema", "false").csv(path)
     text = text.withColumns({f.name: F.lit(None).cast("string") for f in schema.fields if f.name not in text.columns})
-    return text.select(
-        [
-            F.when(F.trim(F.col(f.name)) == "", None).otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name)
-            if not isinstance(f.dataType, T.StringType)
-            else F.col(f.name).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return text.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+class CsvInputs(FolderInputs):
+    """The raw tables of one run as CSV files ``{folder}/{name}.csv``, but for the survey, which is Parquet in ``survey_folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, survey_folder: str):
+        super().__init__(spark, folder)
+        self._survey_folder = survey_folder
+
+    def _read(self, name: str) -> DataFrame:
+        if name.startswith("survey_"):
+            return read_table(self._spark, self._survey_folder, name)
+        return read_csv_table(self._spark, f"{self._folder}/{name}.csv", name)

@@ -96,7 +96,8 @@ def test_impact_run_computes_new_rates_for_other_settings_or_survey_files(spark,
         return sorted(_rows(spark.read.parquet(f"{out}/coverage_rates")), key=str)
 
     inputs, out = str(tmp_path / "inputs"), str(tmp_path / "out")
-    shutil.copytree(small, inputs)
+    shutil.copytree(small, inputs, copy_function=shutil.copyfile)
+    os.chmod(inputs, 0o755)
     first = rates(inputs, out)
     assert rates(inputs, out) == first
     other = rates(inputs, out, replace(DEFAULT, outcome_value=2))
