@@ -37,8 +37,8 @@ def _strict_sum(values):
 
 
 @pytest.fixture
-def folder(odd) -> str:
-    return odd
+def folder(small) -> str:
+    return small
 
 
 def test_donor_influence_equals_a_run_without_each_donor(spark, folder):
