@@ -45,7 +45,6 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    release_finished_work(spark)
     found = decontamination.with_matches(docs, read_input(spark, folder, "benchmark"), "benchmark match")
     return found.where(F.coalesce("benchmark match.n_hit", F.lit(0)) == 0).select(docs.columns)
 
