@@ -118,3 +118,16 @@ FROM (SELECT h.stateabb, h.endweek, h.ic_headline,
             FROM append_release GROUP BY stateabb, endweek) h)
 GROUP BY endweek""",
 )
+
+DONOR_EMPLOYMENT_CHECK_SQL = """
+WITH quarters AS (
+  SELECT TRY_CAST(area_fips[:-4] AS INT) AS statefips, industry_code AS sector, year, quarter,
+         (month1 + month2 + month3) / 3.0 AS stated FROM employment_quarters),
+areas AS (SELECT TRY_CAST(area_fips[:-4] AS INT) AS statefips, industry_code AS sector, emp AS area FROM area_employment)
+SELECT d.stateabb, d.statefips, d.sector, d.emp, p.year, p.quarter, stated AS emp_stated, area AS emp_area,
+       abs(d.emp - stated) <= 1e-6 * greatest(1, stated) AS donor_matches,
+       abs(area - stated) <= 1e-6 * greatest(1, stated) AS area_matches
+FROM (SELECT DISTINCT stateabb, statefips, sector, emp FROM donor_claims) d
+LEFT JOIN donor_employment_periods p USING (stateabb, sector)
+LEFT JOIN quarters q ON q.statefips = d.statefips AND q.sector = d.sector AND q.year = p.year AND q.quarter = p.quarter
+LEFT JOIN areas a ON a.statefips = d.statefips AND a.sector = d.sector"""

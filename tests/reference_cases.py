@@ -35,6 +35,7 @@ CASES = {
     "donor_panel_audit": (Q.donor_panel_audit, donors_sql.DONOR_PANEL_AUDIT_SQL),
     "donor_eligibility": (Q.donor_eligibility, donors_sql.DONOR_ELIGIBILITY_SQL),
     "carry_forward_backtest": (Q.carry_forward_backtest, donors_sql.CARRY_FORWARD_BACKTEST_SQL),
+    "donor_employment_check": (Q.donor_employment_check, donors_sql.DONOR_EMPLOYMENT_CHECK_SQL),
     "donor_total_consistency": (Q.donor_total_consistency, donors_sql.DONOR_TOTAL_CONSISTENCY_SQL),
     "donor_vs_weekly_totals": (Q.donor_vs_weekly_totals, donors_sql.DONOR_VS_WEEKLY_TOTALS_SQL),
     "donor_headline_share": (Q.donor_headline_share, donors_sql.DONOR_HEADLINE_SHARE_SQL),
