@@ -1,18 +1,18 @@
 """Removing lines that repeat, exactly or within one edit, across the corpus.
 
-Exact repeats of any length share a key of the whole line. The search within
-one edit takes longer lines only.
+Exact repeats share a key of the whole line.
 
 Two lines within one edit become equal when the edited character is deleted.
-So these lines emit their deletion variants as hashed keys, and equal keys join.
+So lines emit their deletion variants as hashed keys, and equal keys join.
 Emitting a variant for every character of every line would multiply the
-corpus. Instead, first large blocks of a line are deleted, then smaller ones
-inside the blocks that some other line shares, and single characters last. A
-pair within one edit shares a key at each step, so none is lost.
+corpus, and a long line would cost the square of its length. Instead, first
+large blocks of a line are deleted, then smaller ones inside the blocks that
+some other line shares, and single characters last. A pair within one edit
+shares a key at each step, so none is lost.
 
 All members of a group of equal variants are within one edit of each other
 (or of the line that is the variant itself), so the earliest is found with a
-minimum and no pairs are made. The edit distance is then verified on the texts.
+minimum and no pairs are made. The edit is then verified on the texts.
 
 All work is DataFrame functions.
 """
@@ -22,12 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm.shared import broadcast_if_small, read_input, staged, text_key
+from apportion.llm.shared import broadcast_if_small, read_input, staged, text_key, unused_name
 
-#: One edit in a shorter line often changes what it says ("Step 1", "Step 2"), so these only go as exact repeats.
-LEAST_LENGTH = 30
+#: Shorter lines go only as exact repeats. One edit in a short line often changes what it says ("Step 1", "Step 2").
+LEAST_LENGTH = 0
 #: Into how many blocks a line, and then each shared block, is cut.
 BLOCKS = (2, 12)
+#: Shared blocks are cut again until they have no more characters than this.
+SHORT_BLOCK = 32
 #: Range of the hash that orders texts of the same id.
 TEXTS_OF_AN_ID = 10**9
 
@@ -49,71 +51,91 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return split.select("doc_id", "text_key", "at", order.cast("decimal(38,0)").alias("place"), text_key(F.col("line")).alias("key"), "line")
 
 
-def _cuts(size: Column, blocks: int) -> list[Column]:
-    return [F.floor(size * i / blocks).cast("int") for i in range(blocks + 1)]
-
-
-def _block_deletions(line: Column, blocks: int) -> Column:
-    """``(hash, longer, start, stop)`` of a line with each block deleted.
+def _whole_lines(lines: DataFrame) -> DataFrame:
+    """The lines with the block ``start`` to ``stop`` that covers them, once for each side of a pair.
 
     Once as the shorter or equal line of a pair, and once as the longer one
-    (``longer`` is 1), whose block then has one character more.
+    (``longer`` is 1), whose blocks then have one character more.
     """
+    sides = [F.struct(F.lit(n).alias("longer"), F.lit(0).alias("start"), (F.length("line") - n).alias("stop")) for n in (0, 1)]
+    return lines.select("*", F.inline(F.array(*sides)))
+
+
+def _shared_blocks(blocks: DataFrame, parts: int, keep: tuple[str, ...]) -> DataFrame:
+    """The ``keep`` columns and those parts of each block whose deletion makes its line equal another line."""
+    cuts = [(F.col("start") + F.floor((F.col("stop") - F.col("start")) * i / parts)).cast("int") for i in range(parts + 1)]
+    size = F.length("line") - F.col("longer")
     found = []
-    for longer in (0, 1):
-        size = F.length(line) - longer
-        cuts = _cuts(size, blocks)
-        for start, stop in zip(cuts, cuts[1:]):
-            key = F.xxhash64(size, start, line.substr(F.lit(1), start), line.substr(stop + longer + 1, size))
-            found.append(F.struct(key.alias("hash"), F.lit(longer).alias("longer"), start.alias("start"), stop.alias("stop")))
-    return F.array(*found)
-
-
-def _shared_blocks(lines: DataFrame, blocks: int, keep: tuple[str, ...]) -> DataFrame:
-    """The ``keep`` columns and block of each line that equals another line once the block is deleted."""
-    each = lines.select(*keep, F.col("key.a").alias("own"), F.inline(_block_deletions(F.col("line"), blocks)))
+    for start, stop in zip(cuts, cuts[1:]):
+        key = F.xxhash64(size, start, F.col("line").substr(F.lit(1), start), F.col("line").substr(stop + F.col("longer") + 1, size))
+        found.append(F.struct(key.alias("hash"), start.alias("start"), stop.alias("stop")))
+    each = blocks.select(*keep, "longer", F.col("key.a").alias("own"), F.inline(F.array(*found)))
     shared = each.groupBy("hash").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least <> most").select("hash")
     return each.join(broadcast_if_small(staged(shared, "shared-blocks")), "hash", "left_semi").drop("own", "hash")
 
 
-def _character_deletions(lines: DataFrame) -> DataFrame:
-    """``(variant, role, key, place)``: the deletion variants inside each line's shared blocks.
+def _short_blocks(texts: DataFrame) -> DataFrame:
+    """Shared blocks of at most ``SHORT_BLOCK`` characters, with their lines; the number of steps grows with the longest line's logarithm."""
+    keep, is_short = ("key", "place", "line"), F.col("stop") - F.col("start") <= SHORT_BLOCK
+    # Blocks depend on the length of the shorter line, so both lines of a pair are on the same side of this limit.
+    whole, limit = _whole_lines(texts), BLOCKS[1] * SHORT_BLOCK
+    short, rest = _shared_blocks(whole.where(F.col("stop") <= limit), BLOCKS[1], keep), whole.where(F.col("stop") > limit)
+    while not rest.isEmpty():
+        cut = staged(_shared_blocks(rest, BLOCKS[1], keep), "blocks-of-long-lines")
+        short, rest = short.unionByName(cut.where(is_short)), cut.where(~is_short)
+    return short
+
+
+def _without(line: Column | str, at: Column | str) -> Column:
+    """``line`` without the character at ``at``, counted from 0."""
+    line, at = (F.col(c) if isinstance(c, str) else c for c in (line, at))
+    return F.concat(line.substr(F.lit(1), at), line.substr(at + 2, F.length(line)))
+
+
+def _character_deletions(blocks: DataFrame) -> DataFrame:
+    """``(variant, role, key, place, at)``: the deletion variants inside each line's shared blocks.
 
     Role ``same`` pairs lines that differ in the character at one position.
     Roles ``long`` and ``short`` pair a line with one that lacks a character.
     """
-    spot = lines.select("key", "place", "line", "longer", F.explode(F.sequence("start", F.greatest("start", F.col("stop") - 1 + F.col("longer")))).alias("at"))
-    rest = F.concat(F.col("line").substr(F.lit(1), F.col("at")), F.col("line").substr(F.col("at") + 2, F.length("line")))
+    spot = blocks.select("key", "place", "line", "longer", F.explode(F.sequence("start", F.greatest("start", F.col("stop") - 1 + F.col("longer")))).alias("at"))
+    rest = _without("line", "at")
     deleted = spot.select(
         F.when(F.col("longer") == 1, F.xxhash64(rest)).otherwise(F.xxhash64("at", rest)).alias("variant"),
         F.when(F.col("longer") == 1, F.lit("long")).otherwise(F.lit("same")).alias("role"),
         "key",
         "place",
+        "at",
     )
-    whole = lines.where("longer = 0").select(F.xxhash64("line").alias("variant"), F.lit("short").alias("role"), "key", "place")
-    return deleted.unionByName(whole).distinct()
+    whole = blocks.where("longer = 0").select(F.xxhash64("line").alias("variant"), F.lit("short").alias("role"), "key", "place", F.lit(0).alias("at"))
+    return deleted.unionByName(whole).groupBy("variant", "role", "key", "place").agg(F.min("at").alias("at"))
 
 
 def _earlier_partners(variants: DataFrame) -> DataFrame:
-    """``(key, partner)``: for each line and variant, the earliest line on the other side, if it comes earlier."""
-    sides = variants.groupBy("variant", "role").agg(F.min("place").alias("first"), F.min_by("key", "place").alias("partner"))
+    """``(key, partner, role, at)``: for each line and variant, the earliest line on the other side, if it comes earlier.
+
+    ``at`` is the place of the edit, in the longer line where the lengths differ.
+    """
+    sides = variants.groupBy("variant", "role").agg(F.min("place").alias("first"), F.min_by(F.struct("key", "at"), "place").alias("partner"))
     other = F.when(F.col("role") == "same", "same").when(F.col("role") == "long", "short").otherwise("long")
     sides = sides.select(F.col("variant").alias("at variant"), other.alias("for role"), "first", "partner")
-    met = variants.join(sides, (F.col("variant") == F.col("at variant")) & (F.col("role") == F.col("for role")))
-    return met.where("first < place").select("key", "partner").distinct()
+    met = variants.join(sides, (F.col("variant") == F.col("at variant")) & (F.col("role") == F.col("for role"))).where("first < place")
+    at = F.when(F.col("role") == "short", F.col("partner.at")).otherwise(F.col("at"))
+    return met.select("key", F.col("partner.key").alias("partner"), "role", at.alias("at")).dropDuplicates(["key", "partner"])
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """Keys of those of the ``text_lines`` given that have an earlier line exactly one edit away."""
-    suspects = _shared_blocks(lines, BLOCKS[0], ("key",)).select("key").distinct()
+    suspects = _shared_blocks(_whole_lines(lines), BLOCKS[0], ("key",)).select("key").distinct()
     suspects = broadcast_if_small(staged(suspects, "suspect-lines"))
     texts = lines.join(suspects, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.min("line").alias("line"))
     texts = staged(texts, "suspect-texts")
-    closer = _shared_blocks(texts, BLOCKS[1], ("key", "place", "line"))
-    pairs = _earlier_partners(_character_deletions(closer))
+    pairs = _earlier_partners(_character_deletions(_short_blocks(texts)))
     named = pairs.join(texts.select("key", "line"), "key")
     named = named.join(texts.select(F.col("key").alias("partner"), F.col("line").alias("earlier")), "partner")
-    return named.where(F.levenshtein("line", "earlier", 1) == 1).select("key").distinct()
+    # Levenshtein distance would take the square of the length; the place of the edit is known.
+    line, earlier = (F.when(F.col("role").isin("same", side), _without(text, "at")).otherwise(F.col(text)) for side, text in (("long", "line"), ("short", "earlier")))
+    return named.where(line == earlier).select("key").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
@@ -125,7 +147,7 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> Da
     as exact repeats, and blank lines stay.
     Documents that lose all their text are dropped; null and empty texts stay
     as they are. Rows that share both id and text count as one document.
-    Column ``lines_dropped`` is added.
+    Column ``lines_dropped`` is added, in place of one of that name.
     """
     lines = text_lines(docs)
     exact = lines.groupBy("key").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "kept")
@@ -133,13 +155,14 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH) -> Da
     # A line can be in both tables; it then goes everywhere.
     repeated = staged(exact.unionByName(near), "repeated-lines")
     gone = lines.join(broadcast_if_small(repeated), "key").where("kept is null or place <> kept")
-    gone = gone.groupBy(F.col("doc_id").alias("gone id"), F.col("text_key").alias("gone text")).agg(F.collect_set("at").alias("gone"))
-    gone = broadcast_if_small(staged(gone, "lines-to-drop"))
-    found = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("gone id")) & (text_key(docs["text"]) == F.col("gone text")), "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at)), "\n")
-    changed = found.withColumn("text", F.when(F.col("gone").isNotNull(), rest).otherwise(F.col("text")))
-    changed = changed.withColumn("lines_dropped", F.coalesce(F.size("gone"), F.lit(0)))
-    return changed.where(F.col("gone").isNull() | _has_text("text")).drop("gone", "gone id", "gone text")
+    gone = gone.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("at"))
+    mark = unused_name(docs, "gone")
+    gone = broadcast_if_small(staged(gone, "lines-to-drop")).select(F.struct("doc_id", "text_key", "at").alias(mark))
+    found = docs.join(gone, F.col("doc_id").eqNullSafe(F.col(f"{mark}.doc_id")) & (text_key(F.col("text")) == F.col(f"{mark}.text_key")), "left")
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(f"{mark}.at", at)), "\n")
+    changed = found.withColumn("text", F.when(F.col(mark).isNotNull(), rest).otherwise(F.col("text")))
+    changed = changed.withColumn("lines_dropped", F.coalesce(F.size(f"{mark}.at"), F.lit(0)))
+    return changed.where(F.col(mark).isNull() | _has_text("text")).drop(mark)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,17 +4,19 @@ A fingerprint has 64 bits; a bit is set if it is set in more than half of
 the hashes of the text's word shingles. Two fingerprints are linked when
 they differ in at most ``max_bits`` bits, and linked documents form groups.
 
-Search: the values within half the allowed distance of each fingerprint (its
-Hamming ball) are enumerated, and all entries go into one table. Two fingerprints within the allowed distance
-always share an entry, because the differing bits can be split between
-them; and all that share an entry are within that distance, so each is
-linked to the entry's smallest only. A group of near copies therefore costs
-links in proportion to its size, not to its square.
+Search: each fingerprint is stored under the value of each of its segments. Two
+fingerprints within the allowed distance are close in at least one segment, so
+each one looks up the small Hamming ball around each of its segments and the
+full distance to what it finds is verified.
+
+A group of many near copies crowds a few entries, and verifying its pairs would
+cost the square of its size. Fingerprints that meet a crowded entry are linked by
+balls around the whole fingerprint instead: all that share such a ball's value
+are within the distance, so each is linked to the smallest only.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -28,6 +30,10 @@ from apportion.llm.shared import broadcast_if_small, read_input, staged
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
+#: Parts of a fingerprint that are looked up on their own; must divide 64.
+SEGMENTS = 2
+#: Table entries with more fingerprints than this are searched by balls around whole fingerprints.
+CROWDED = 64
 CHUNK = 1 << 16
 
 
@@ -73,20 +79,44 @@ def ball(bits: int, radius: int) -> list[int]:
     return sorted(masks)
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``(hi, lo)`` that connect all distinct ``fingerprint`` values within ``max_bits`` bits.
+def _long(value: int) -> int:
+    """The signed value of 64 unsigned bits."""
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _links(pairs: DataFrame, max_bits: int) -> DataFrame:
+    """Distinct links ``(hi, lo)`` of the pairs ``(fingerprint, other)`` that are within the distance."""
+    near = pairs.where("other <> fingerprint").where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)
+    return near.select(F.greatest("fingerprint", "other").alias("hi"), F.least("fingerprint", "other").alias("lo")).distinct()
+
+
+def whole_ball_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links ``(hi, lo)`` that connect all distinct values within ``max_bits`` bits, at a cost in proportion to their number.
 
-    Only links needed for connectivity are made: each fingerprint goes to
-    the smallest one stored under an entry that it shares.
+    The differing bits of a pair can be split between the two, so their balls of half the distance share a value.
     """
     inner = set(ball(64, max_bits // 2))
-    masks = ball(64, -(-max_bits // 2))
-    table = F.array(*(F.struct(F.lit(np.uint64(m).astype(np.int64).item()).cast("long").alias("mask"), F.lit(m in inner).alias("inner")) for m in masks))
-    entries = fingerprints.select("fingerprint").distinct().select("fingerprint", F.inline(table))
+    masks = F.array(*(F.struct(F.lit(_long(m)).cast("long").alias("mask"), F.lit(m in inner).alias("inner")) for m in ball(64, -(-max_bits // 2))))
+    entries = fingerprints.select("fingerprint", F.inline(masks))
     entries = entries.select("fingerprint", F.expr("fingerprint ^ mask").alias("entry"), F.expr("if(inner, fingerprint, null)").alias("stored"))
-    shared = entries.withColumn("lo", F.expr("min(stored) over (partition by entry)"))
-    near = shared.where("lo <> fingerprint").where(F.expr(f"bit_count(fingerprint ^ lo) <= {int(max_bits)}"))
-    return near.select(F.greatest("fingerprint", "lo").alias("hi"), F.least("fingerprint", "lo").alias("lo")).distinct()
+    return _links(entries.withColumn("other", F.expr("min(stored) over (partition by entry)")), max_bits)
+
+
+def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS, crowded: int = CROWDED) -> DataFrame:
+    """Links ``(hi, lo)`` that connect all distinct ``fingerprint`` values within ``max_bits`` bits."""
+    width = 64 // segments
+    low_bits = F.lit(_long((1 << width) - 1)).cast("long")
+    parts = [F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned("fingerprint", i * width).bitwiseAND(low_bits).alias("value")) for i in range(segments)]
+    table = fingerprints.select("fingerprint").distinct().select("fingerprint", F.inline(F.array(*parts)))
+    masks = F.array(*(F.lit(_long(m)).cast("long") for m in ball(width, max_bits // segments)))
+    lookups = table.select("fingerprint", "segment", "value", F.explode(masks).alias("mask")).select("fingerprint", "segment", F.expr("value ^ mask").alias("value"))
+    full = staged(table.groupBy("segment", "value").count().where(F.col("count") > crowded).select("segment", "value"), "crowded-segments")
+    if full.isEmpty():
+        return _links(lookups.join(table.withColumnRenamed("fingerprint", "other"), ["segment", "value"]), max_bits)
+    entry = ["segment", "value"]
+    others = table.join(broadcast_if_small(full), entry, "left_anti").withColumnRenamed("fingerprint", "other")
+    crowd = lookups.join(broadcast_if_small(full), entry, "left_semi").select("fingerprint").distinct()
+    return _links(lookups.join(others, entry), max_bits).union(whole_ball_links(crowd, max_bits)).distinct()
 
 
 def near_groups(marked: DataFrame, max_bits: int = MAX_BITS, id_column: str = "doc_id") -> DataFrame:

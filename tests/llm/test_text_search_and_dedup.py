@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
+import pytest
 import xxhash
 from made_up import prose
 from pyspark.sql import functions as F
@@ -47,6 +50,23 @@ def test_fingerprint_links_find_every_group(spark):
         assert {r.doc_id: r.component_id for r in groups} == _groups(dict(enumerate(values)), bits)
 
 
+@pytest.mark.parametrize("crowded", [1, 8, 1000])
+def test_crowded_segments_lose_no_links(spark, crowded):
+    # values that share half of their bits with many others, some of them near
+    draw = random.Random(5)
+    halves = [draw.getrandbits(32) for _ in range(4)]
+    values = [draw.choice(halves) << 32 | draw.choice(halves) ^ sum(1 << b for b in draw.sample(range(32), draw.randrange(4))) for _ in range(250)]
+    signed = [(i, v - (1 << 64) if v >> 63 else v) for i, v in enumerate(values)]
+    table = spark.createDataFrame(signed, "doc_id long, fingerprint long")
+    roots = {r.node: r.root for r in connected_components(simhash.near_links(table, 2, crowded=crowded)).collect()}
+    groups, expected = {}, {}
+    for i, value in signed:
+        groups.setdefault(roots.get(value, value), set()).add(i)
+    for i, least in _groups(dict(enumerate(values)), 2).items():
+        expected.setdefault(least, set()).add(i)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i + 1, i) for i in range(100, 200)] + [(i, 5) for i in range(6, 60)]
     found = connected_components(spark.createDataFrame(links, "hi long, lo long")).collect()
@@ -87,15 +107,38 @@ def test_repeated_lines_go_except_the_earliest(spark):
     assert {i: r.text for i, r in found.items()} == {i: "\n".join(t) for i, t in expected.items()} | {10: None, 11: ""}
 
 
-def test_short_lines_go_as_exact_repeats_only(spark):
+def test_lines_below_the_least_length_go_as_exact_repeats_only(spark):
     texts = ["Step 1\n\nAll rights reserved.", "Step 2\n\nAll rights reserved.\n \t\nStep 1", "Step 2\n\nStep 1"]
-    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least_length=30).collect()
     assert {r.doc_id: (r.text, r.lines_dropped) for r in found} == {0: (texts[0], 0), 1: ("Step 2\n\n \t", 2)}
 
 
+def test_short_lines_one_edit_apart_go_by_default(spark):
+    texts = ["a", "b\nlonger", "ab", "xyz\nxyzw", "xz\n ", "longest", "lnger\nother"]
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: "a", 1: "longer", 3: "xyz", 5: "longest", 6: "other"}
+
+
+def test_long_lines_take_time_in_proportion_to_their_length(spark):
+    whole = prose(40, 80_000)[:300_000]
+    middle = len(whole) // 2
+    texts = [whole, whole[:middle] + whole[middle + 1 :], whole[:-1] + "#", "?" + whole, whole[:9] + "##" + whole[11:], "_" + whole[1:]]
+    start = time.monotonic()
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(r.doc_id for r in found.select("doc_id").collect()) == [0, 4]
+    assert time.monotonic() - start < 150
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = [(1, "the same line", "a", 1, "b"), (2, "the same line\nanother one", "c", 2, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone string, at int, `gone id` string")
+    found = lines.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(*rows[0], 0), (2, "another one", "c", 2, "d", 1)]
+
+
 def test_texts_that_share_an_id_lose_only_their_own_repeated_lines(spark):
     rows = [(1, "seen before"), (None, "seen before\nfirst"), (None, "only here\nsecond"), (None, "only there"), (7, "both\nx"), (7, "both\ny")]
-    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_length=30).collect()
     assert {r.text for r in found if r.doc_id != 7} == {"seen before", "first", "only here\nsecond", "only there"}
     assert {r.text for r in found if r.doc_id == 7} in ({"both\nx", "y"}, {"x", "both\ny"})
 
