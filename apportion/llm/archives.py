@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
+import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +36,19 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: Shorter payloads are always stored, because a revisit record would save nothing.
 LEAST_REVISITED = 1000
 BATCH_BYTES = 8 << 20
+#: Archives are read whole by one task each, so no more records than this go into one.
+ARCHIVE_RECORDS = 10_000
 
 
 def _plain(content: bytes) -> memoryview:
-    return memoryview(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content)
+    """The unpacked archive; of a damaged gzip file, what comes before the damage."""
+    if content[:2] != b"\x1f\x8b":
+        return memoryview(content)
+    plain = bytearray()
+    with gzip.open(io.BytesIO(content)) as archive, suppress(EOFError, OSError, zlib.error):
+        while part := archive.read1(1 << 16):
+            plain += part
+    return memoryview(plain)
 
 
 def http_parts(block: bytes) -> tuple[bytes, bytes]:
@@ -86,7 +98,7 @@ def arc_records(content: bytes) -> Iterator[dict]:
 
 
 def warc_records(content: bytes) -> Iterator[dict]:
-    """Records of a WARC file: ``headers`` by lower-case name, and ``block``."""
+    """Records of a WARC file: ``headers`` by lower-case name, and ``block``, which is empty if its length is no number."""
     data, at = _plain(content), 0
     while at < len(data):
         line, at = _lines(data, at)
@@ -98,7 +110,8 @@ def warc_records(content: bytes) -> Iterator[dict]:
             name, colon, value = line.decode("utf-8", "replace").partition(":")
             if colon:
                 headers[name.strip().lower()] = value.strip()
-        length = int(headers.get("content-length", 0))
+        stated = headers.get("content-length", "")
+        length = int(stated) if stated.isdecimal() else 0
         yield {"headers": headers, "block": bytes(data[at : at + length])}
         at += length
 
@@ -182,6 +195,9 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, least_by
     HTTP captures become ``response`` records, or ``revisit`` records if a
     later capture has the same payload of at least ``least_bytes`` bytes; the
     rest becomes ``resource`` records. Revisit records keep the HTTP head.
+    Empty payloads and repeated captures are converted like any other. Of a
+    damaged archive, the records before the damage are converted; the last of
+    them can be cut short.
     """
     earlier = staged(revisits(read_arc(spark, arc_folder, with_payload=False), least_bytes), "revisits")
     records = read_arc(spark, arc_folder).join(broadcast_if_small(earlier), ["archive", "at"], "left")
@@ -206,7 +222,7 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, least_by
         F.lit("\r\n"),
     )
     whole = F.concat(head.cast("binary"), block).cast("string")
-    records.select(whole.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(warc_folder)
+    records.select(whole.alias("value")).write.option("maxRecordsPerFile", ARCHIVE_RECORDS).option("lineSep", RECORD_END).option("compression", "gzip").text(warc_folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +240,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             found |= {"refers_to": headers.get("warc-refers-to"), "refers_date": headers.get("warc-refers-to-date"), "head": head, "payload": payload}
             if found["type"] == "revisit":
                 stated = headers.get("warc-payload-length")
-                found |= {"bytes": int(stated) if stated else None, "digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None}
+                found |= {"bytes": int(stated) if stated and stated.isdecimal() else None, "digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None}
             else:
                 found |= {"bytes": len(payload), "digest": hashlib.sha1(payload).hexdigest()}
             yield found

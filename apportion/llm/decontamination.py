@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm.shared import broadcast_if_small, lower_ascii, read_input, staged, text_key
+from apportion.llm.shared import broadcast_if_small, lower_ascii, read_input, staged, text_key, unused_name
 
 WINDOW = 10
 RARE_TERMS = 2
@@ -128,10 +128,12 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, name: str = "benchmark")
     Null texts and texts without words never match, nor do items without
     words. An item shorter than a window counts as one window. Items without
     an id mark words but are not listed. Repeated documents each get their
-    text's result.
+    text's result. A column of ``docs`` called ``name`` is replaced.
     """
-    matches = broadcast_if_small(benchmark_matches(docs, benchmark).select(F.col("key").alias("benchmark key"), F.struct("n_hit", "item_ids", "near_ids").alias(name)))
-    return docs.join(matches, text_key(docs["text"]) == F.col("benchmark key"), "left").drop("benchmark key")
+    docs = docs.drop(name)
+    mark = unused_name(docs, "matched")
+    matches = benchmark_matches(docs, benchmark).select(F.col("key").alias(mark), F.struct("n_hit", "item_ids", "near_ids").alias(name))
+    return docs.join(broadcast_if_small(matches), text_key(F.col("text")) == F.col(mark), "left").drop(mark)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Every language gets a codeword of bits. One binary classifier per bit, a
 naive Bayes model on hashed byte n-grams, predicts that bit of a text's
-codeword. Decoding weighs each bit by its classifier's loss and takes the
-nearest codeword; a text whose two nearest codewords are about equally near
-is flagged as ambiguous.
+codeword, once for each window of n-grams, so that a long text looks no more
+certain than its parts. Decoding weighs each bit by its mean loss and takes the
+nearest codeword. A text whose two nearest codewords are about equally near, such
+as one that is written in two languages, is flagged as ambiguous.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ LENGTHS = (2, 3)
 BITS = 14
 SMOOTHING = 0.5
 EXHAUSTIVE_UP_TO = 5
-#: A text is ambiguous if the best language gets less than this share of the weight.
-CLEAR_SHARE = 0.6
+#: How many n-grams in a row vote together on the bits.
+WINDOW = 64
+#: A text is ambiguous if the best language gets less than this share of the text that is in it or the second best.
+CLEAR_SHARE = 0.55
 #: Characters that say nothing about the language become blanks: ASCII other than letters.
 BLANKED = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
@@ -70,15 +73,23 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, share of the weight (0 to 1), and whether the text is ambiguous."""
+        """Language, its share of the text against the second best (0 to 1), and whether the text is ambiguous."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
-        votes = sum((self.weights[b].sum(axis=0, dtype=np.float64) for b in language_buckets(text)), np.zeros(self.code.shape[1]))
-        loss = np.logaddexp(0, -self.code * votes).sum(axis=1) / max(1, self.code.shape[1])
-        share = np.exp(loss.min() - loss)
-        share /= share.sum()
-        best = int(np.argmax(share))
-        return self.languages[best], float(share[best]), bool(share[best] < CLEAR_SHARE)
+        opinion, total = np.zeros(self.code.shape[1]), 0
+        for found in language_buckets(text):
+            if len(found):
+                starts = np.arange(0, len(found), WINDOW)
+                sizes = np.diff(starts, append=len(found))
+                odds = np.add.reduceat(self.weights[found], starts, axis=0, dtype=np.float64)
+                opinion += sizes @ np.tanh(odds / 2)
+                total += len(found)
+        if len(self.languages) == 1:
+            return self.languages[0], 1.0, False
+        loss = (1 - self.code * opinion / max(1, total)).mean(axis=1)
+        best, second = np.argsort(loss, kind="stable")[:2]
+        share = float(loss[second] / (loss[best] + loss[second]))
+        return self.languages[best], share, share < CLEAR_SHARE
 
 
 def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,10 +3,11 @@
 Fixed patterns find assignments to names such as ``password``, access key
 ids and long hexadecimal strings. They miss credentials that stand alone.
 For these, every token that looks random is a candidate, and its hash is
-looked up over the whole corpus by distinct text and by owner. A value is a
-copied example if no single owner has all the texts that hold it. Otherwise
-it looks live, and its spans are added. Copying a text to another owner
-changes nothing, since the first owner still has every text.
+looked up over the whole corpus by distinct text and by owner. A value that
+several owners have in texts of their own is a copied example. Otherwise it
+looks live, and its spans are added. One quotation elsewhere does not hide a
+credential, and copying a text to another owner changes nothing, since each
+text counts for one owner only.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm.shared import read_input, staged, text_key
+from apportion.llm.shared import broadcast_if_small, read_input, staged, text_key
 
 KINDS = ("assign", "access", "hex", "live")
 #: Names of secrets, in either case, with the value assigned to them.
@@ -31,6 +32,8 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
 NAMES = ("passw", "secret", "token", "api")
 VALUE_LENGTH, ACCESS_LENGTH = 8, 16
+#: A value that this many owners have in texts of their own is a copied example.
+COPYING_OWNERS = 3
 #: Bits for each letter that a token needs to look random.
 RANDOM_BITS = 3.0
 
@@ -80,16 +83,16 @@ def with_secrets(docs: DataFrame, owner: Column, keep: tuple[str, ...] = ("doc_i
     hashed = F.transform(name, lambda s: s.withField("value", F.xxhash64(s["value"])))
     scanned = staged(scanned.withColumn(name, hashed), "secrets")
     uses = scanned.select("secret owner", "secret text", F.explode(F.array_distinct(F.col(f"{name}.value"))).alias("value"))
-    owned = uses.where(F.col("secret owner").isNotNull()).distinct()
-    most = owned.groupBy("value", "secret owner").count().groupBy("value").agg(F.max("count").alias("most"))
-    texts = owned.select("value", "secret text").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("texts"))
-    copied = most.join(texts, "value").where("most < texts").select("value")
-    alone = F.filter(name, lambda s: s["kind"] == "live")
-    texts = scanned.select(F.col("secret text").alias("text"), F.explode(alone).alias("s")).select("text", "s.value").distinct()
-    texts = texts.join(copied, "value", "left_anti").groupBy("text").agg(F.collect_set("value").alias("live values"))
-    joined = scanned.join(texts, F.col("secret text") == F.col("text"), "left")
-    kept = F.filter(name, lambda s: (s["kind"] != "live") | F.coalesce(F.array_contains("live values", s["value"]), F.lit(False)))
-    return joined.select(*keep, kept.alias(name))
+    owned = uses.where(F.col("secret owner").isNotNull()).groupBy("value", "secret text").agg(F.min("secret owner").alias("owner"))
+    copied = owned.groupBy("value").agg(F.count_distinct("owner").alias("owners")).where(F.col("owners") >= COPYING_OWNERS).select("value")
+    is_live = lambda s: s["kind"] == "live"
+    texts = scanned.select(F.col("secret text").alias("text"), F.explode(F.filter(name, is_live)).alias("s")).select("text", "s.value").distinct()
+    texts = texts.join(broadcast_if_small(staged(copied, "copied-values")), "value", "left_anti").groupBy("text").agg(F.collect_set("value").alias("live values"))
+    # Only texts with candidates need the join, so copies of other texts never meet in one task.
+    plain = scanned.where(~F.exists(name, is_live)).select(*keep, name)
+    joined = scanned.where(F.exists(name, is_live)).join(broadcast_if_small(staged(texts, "live-values")), F.col("secret text") == F.col("text"), "left")
+    kept = F.filter(name, lambda s: ~is_live(s) | F.coalesce(F.array_contains("live values", s["value"]), F.lit(False)))
+    return joined.select(*keep, kept.alias(name)).union(plain)
 
 
 def _places(secrets: Column) -> Column:

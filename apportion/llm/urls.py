@@ -3,20 +3,18 @@
 Every rule has a regular expression and the literal tokens that a fitting URL
 must contain. The rules are indexed by the rarest of these, as counted over
 the URLs to judge. A URL's own tokens fetch its candidate rules from the
-index, and only their expressions run. The longest fitting rule decides.
+index, and only their expressions run. The longest fitting rule decides. Rules
+come as a table, so there can be as many as a block list has.
 
 All work is DataFrame functions.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm.shared import broadcast_if_small, lower_ascii, read_input, staged
+from apportion.llm.shared import broadcast_if_small, lower_ascii, read_input, staged, unused_name
 
 ALLOW, BLOCK = "allow", "block"
 #: What separates the tokens of a URL.
@@ -27,34 +25,47 @@ RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW,
 DEFAULT = ALLOW
 
 
-@dataclass(frozen=True)
-class Rule:
-    """``pattern`` runs on a URL's host and path; ``tokens`` stand in each URL that it fits."""
+#: Parts of paths that mark pages without prose: accounts, shops, searches, feeds and site machinery.
+PAGE_WORDS = ("login", "signin", "signup", "register", "cart", "checkout", "search", "feed", "rss", "wp-admin", "wp-login", "cgi-bin")
+#: What has a meaning of its own in regular expressions, with all other ASCII that is no letter or digit.
+SPECIAL = r"([\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
+
+
+def _quoted(text: Column) -> Column:
+    """``text`` as a regular expression that fits it literally."""
+    return F.regexp_replace(text, SPECIAL, r"\\$1")
 
-    name: str
-    verdict: str
-    pattern: str
-    tokens: tuple[str, ...]
 
+def _parts(text: Column) -> Column:
+    """The tokens of a text."""
+    return F.filter(F.split(text, BETWEEN_TOKENS), lambda token: token != "")
 
-def site_rule(name: str, verdict: str) -> Rule:
-    """Rule for a host with all its subdomains and the paths that start as given, such as ``example.com/en/``."""
-    host, slash, path = name.partition("/")
-    host, path = host.lower(), slash + path
+
+def site_rules(table: DataFrame) -> DataFrame:
+    """Rules for hosts with all their subdomains, from the columns ``rule`` (such as ``example.com/en/``) and ``verdict``.
+
+    A rule fits paths that start as its own does. Rows without a rule or a verdict are left out.
+    """
+    host = lower_ascii(F.substring_index("rule", "/", 1))
+    path = F.col("rule").substr(F.length(host) + 1, F.length("rule"))
+    pattern = F.concat(F.lit(r"^(?:[^/]*\.)?"), _quoted(F.concat(host, path)), F.when(path == "", "(?:/|$)").otherwise(""))
     # The last token of a path may go on in the URL unless something ends it.
-    ended = re.sub("[A-Za-z0-9]+$", "", path)
-    tokens = tuple(filter(None, re.split(BETWEEN_TOKENS, host + ended)))
-    return Rule(name, verdict, rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(path)}", tokens)
+    tokens = _parts(F.concat(host, F.regexp_replace(path, "[A-Za-z0-9]+$", "")))
+    return table.where("rule is not null and verdict is not null").select(F.lit(1).alias("rank"), "rule", "verdict", pattern.alias("pattern"), tokens.alias("tokens"))
 
 
-def token_rule(token: str, verdict: str = BLOCK) -> Rule:
-    """Rule for URLs with a part of the path that is ``token``, such as ``/login`` or ``/cart/items``."""
-    return Rule(f"/{token}/", verdict, rf"/{re.escape(token)}(?:[/.]|$)", tuple(filter(None, re.split(BETWEEN_TOKENS, token))))
+def page_rules(table: DataFrame) -> DataFrame:
+    """Rules that block URLs with a part of the path that is the column ``word``, such as ``/login`` or ``/cart/items``."""
+    pattern = F.concat(F.lit("/"), _quoted(F.col("word")), F.lit("(?:[/.]|$)"))
+    rule = F.concat(F.lit("/"), "word", F.lit("/"))
+    return table.where("word is not null").select(F.lit(0).alias("rank"), rule.alias("rule"), F.lit(BLOCK).alias("verdict"), pattern.alias("pattern"), _parts(F.col("word")).alias("tokens"))
 
 
-#: Parts of paths that mark pages without prose: accounts, shops, searches, feeds and site machinery.
-PAGE_RULES = tuple(map(token_rule, ("login", "signin", "signup", "register", "cart", "checkout", "search", "feed", "rss", "wp-admin", "wp-login", "cgi-bin")))
-SITE_RULES = tuple(site_rule(name, verdict) for name, verdict in RULES.items())
+def standard_rules(spark: SparkSession) -> DataFrame:
+    """The site rules of ``RULES`` and the page rules of ``PAGE_WORDS``."""
+    one = spark.range(1)
+    sites = one.select(F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in RULES.items()))))
+    return site_rules(sites).union(page_rules(one.select(F.explode(F.array(*map(F.lit, PAGE_WORDS))).alias("word"))))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -70,37 +81,40 @@ def _tokens(address: Column) -> Column:
     return F.array_union(F.split(address, BETWEEN_TOKENS), F.array(F.lit("")))
 
 
-def rule_index(spark: SparkSession, addresses: DataFrame, ranked: list[tuple[int, Rule]]) -> DataFrame:
+def rule_index(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """One row for each rule with the rarest of its tokens, by the number of ``addresses`` that have it."""
-    rows = [F.struct(F.lit(rank).alias("rank"), F.lit(r.name).alias("rule"), F.lit(r.verdict).alias("rule_verdict"), F.lit(r.pattern).alias("pattern"), F.array(*map(F.lit, r.tokens or ("",))).alias("tokens")) for rank, r in ranked]
-    rules = spark.range(1).select(F.inline(F.array(*rows)))
-    terms = rules.select("*", F.explode("tokens").alias("token")).drop("tokens")
+    tokens = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))
+    terms = staged(rules.select("rank", "rule", F.col("verdict").alias("rule_verdict"), "pattern", F.explode(tokens).alias("token")), "rule-terms")
     wanted = broadcast_if_small(staged(terms.select("token").distinct(), "rule-tokens"))
     counts = addresses.select(F.explode(_tokens(F.col("address"))).alias("token")).join(wanted, "token", "left_semi").groupBy("token").count()
     counted = terms.join(counts, "token", "left").fillna(0, ["count"])
     return counted.groupBy("rank", "rule", "rule_verdict", "pattern").agg(F.min(F.struct("count", "token"))["token"].alias("token"))
 
 
-def judge_urls(pages: DataFrame, site_rules: tuple[Rule, ...] = SITE_RULES, page_rules: tuple[Rule, ...] = PAGE_RULES, default: str = DEFAULT) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None, default: str = DEFAULT) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``page_rule`` and ``verdict`` of each ``url``.
 
-    The longest site rule that fits decides; without one, the longest page
-    rule; without any, ``default``. A null URL, or one without ``://``, has an
-    empty host and path, and equal URLs are judged once. Columns of ``pages``
-    with the names of results are replaced.
+    ``rules`` has the columns that ``site_rules`` and ``page_rules`` return;
+    ``pattern`` runs on a URL's host and path, and ``tokens`` stand in each URL
+    that it fits. Without it the standard rules apply. The longest site rule
+    that fits decides; without one, the longest page rule; without any,
+    ``default``. A null URL, or one without ``://``, has an empty host and
+    path, and equal URLs are judged once. Columns of ``pages`` with the names
+    of results are replaced.
     """
     host, path = url_parts(F.col("url"))
-    parted = pages.withColumns({"host": host, "path": path})
+    parted = pages.withColumns({"host": host, "path": path}).drop("rule", "page_rule", "verdict")
     addresses = parted.select(F.concat("host", "path").alias("address")).distinct()
-    ranked = [(1, r) for r in site_rules] + [(0, r) for r in page_rules]
-    index = broadcast_if_small(staged(rule_index(pages.sparkSession, addresses, ranked), "rule-index"))
+    rules = standard_rules(pages.sparkSession) if rules is None else rules
+    index = broadcast_if_small(staged(rule_index(addresses, rules), "rule-index"))
     candidates = addresses.select("address", F.explode(_tokens(F.col("address"))).alias("token")).join(index, "token")
     fitting = candidates.where(F.rlike("address", F.col("pattern")))
-    best = fitting.groupBy("address").agg(F.max(F.struct("rank", F.length("rule").alias("length"), "rule", "rule_verdict")).alias("url rule"))
-    judged = parted.drop("rule", "page_rule", "verdict").join(best, F.concat("host", "path") == F.col("address"), "left")
-    of_rank = lambda rank: F.when(F.col("url rule.rank") == rank, F.col("url rule.rule"))
-    verdict = F.coalesce("url rule.rule_verdict", F.lit(default))
-    return judged.withColumns({"rule": of_rank(1), "page_rule": of_rank(0), "verdict": verdict}).drop("address", "url rule")
+    best = fitting.groupBy("address").agg(F.max(F.struct("rank", F.length("rule").alias("length"), "rule", "rule_verdict")).alias("found"))
+    mark = unused_name(parted, "judged")
+    judged = parted.join(best.select(F.struct("address", "found").alias(mark)), F.concat("host", "path") == F.col(f"{mark}.address"), "left")
+    of_rank = lambda rank: F.when(F.col(f"{mark}.found.rank") == rank, F.col(f"{mark}.found.rule"))
+    verdict = F.coalesce(f"{mark}.found.rule_verdict", F.lit(default))
+    return judged.withColumns({"rule": of_rank(1), "page_rule": of_rank(0), "verdict": verdict}).drop(mark)
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

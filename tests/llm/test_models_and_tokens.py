@@ -30,6 +30,15 @@ def test_languages_of_unseen_texts(spark, count):
     assert all(found == name and 0.9 < score <= 1 and not ambiguous for (found, score, ambiguous), name in unseen)
 
 
+def test_a_text_in_two_languages_is_ambiguous(spark):
+    rows = [(prose(100 * i + n, 60, letters), name) for i, (name, letters) in enumerate(LETTERS.items()) for n in range(12)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    first, second = (prose(n, 2000, LETTERS[name]) for n, name in ((7000, "aa"), (7001, "cc")))
+    size = min(len(first), len(second))
+    assert model.predict(first[:size] + " " + second[:size])[2]
+    assert not model.predict(first[:size] + " " + second[: size // 4])[2]
+
+
 def test_language_of_odd_rows(odd_documents, no_documents):
     model = language.train(odd_documents)
     found = {r.doc_id: r.language for r in language.with_language(odd_documents, model).collect()}
@@ -61,7 +70,7 @@ def test_labels_that_disagree_teach_nothing(spark):
 def test_secrets_of_single_owners_are_added(spark):
     # credentials made up for the test
     copied, live = "9f3KxQ7mZt2LwB8vRn5Y", "Qz81LmvX07TgbPkW3dRs"
-    texts = [f"é password = {'a1b2' * 3} and secret: short", f"see {copied}", f"see {copied} too", f"key is {live}.", "AKIA" + "Z" * 12, "AKIASHORT", "0a" * 20, None]
+    texts = [f"é password = {'a1b2' * 3} and secret: short", f"see {copied}", f"see {copied} too", f"key is {live}.", "AKIA" + "Z" * 12, f"AKIASHORT {copied}", "0a" * 20, None]
     docs = spark.createDataFrame([(i, t, f"owner{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     found = secrets.with_secrets(docs, F.col("source")).collect()
     spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.secrets] for r in found}
@@ -77,11 +86,12 @@ def test_long_tokens_are_candidates():
     assert secrets.find_secrets(f"see {signature}.") == [("live", 4, 4 + len(signature), signature)]
 
 
-def test_copies_of_a_text_add_no_owner(spark):
+def test_only_values_of_several_owners_are_copied_examples(spark):
     # credentials made up for the test
-    often, copied, shared = "Qz81LmvX07TgbPkW3dRs", "Hy27RtbN94KsdMvC6xLp", "9f3KxQ7mZt2LwB8vRn5Y"
-    rows = [(f"{n} {often}", "b") for n in range(6)] + [(f"1 {copied}", "b"), (f"2 {copied}", "b"), (f"1 {copied}", "a"), (f"1 {copied}", None)]
-    rows += [(f"1 {shared}", "a"), (f"2 {shared}", "b"), (f"3 {shared}", "b")]
+    quoted, copied, shared = "Qz81LmvX07TgbPkW3dRs", "Hy27RtbN94KsdMvC6xLp", "9f3KxQ7mZt2LwB8vRn5Y"
+    rows = [(f"{n} {quoted}", "b") for n in range(50)] + [(f"somebody wrote {quoted}", "a")]
+    rows += [(f"1 {copied}", owner) for owner in ("b", "a", "c", "d", None)] + [(f"2 {copied}", "b")]
+    rows += [(f"{owner} {shared}", owner) for owner in "abc"] + [(f"3 {shared}", "b")]
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
     found = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.with_secrets(docs, F.col("source")).collect()}
     assert found == {i: [] if shared in text else ["live"] for i, (text, _) in enumerate(rows)}

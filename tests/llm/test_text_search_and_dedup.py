@@ -210,4 +210,6 @@ def test_decontamination_takes_odd_rows(spark, odd_documents, no_documents):
     assert len(found) == odd_documents.count()
     assert {r.doc_id for r in found if r.benchmark and r.benchmark.n_hit} == {0, 1, 2, 7}
     assert decontamination.with_matches(no_documents, items).count() == 0
+    named = odd_documents.withColumns({"benchmark": F.lit(1), "matched": F.lit(2), "key": F.lit(3)})
+    assert decontamination.with_matches(named, items).where("benchmark.n_hit > 0 and matched = 2").select("key", "doc_id").distinct().count() == 4
     assert decontamination.with_matches(odd_documents, items.limit(0)).where("benchmark is not null").count() == 0

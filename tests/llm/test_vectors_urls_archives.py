@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -68,9 +69,28 @@ def test_the_longest_rule_judges_a_url(spark):
 
 
 def test_a_rule_that_ends_inside_a_token_still_fits(spark):
-    rules = (urls.site_rule("x.org/pre", "block"), urls.Rule("digits", "block", r"/\d{6}$", ()))
+    rules = urls.site_rules(spark.createDataFrame([("x.org/pre", "block"), (None, "block"), ("y.org", None)], "rule string, verdict string"))
+    rules = rules.union(spark.createDataFrame([(1, "digits", "block", r"/\d{6}$", [])], "rank int, rule string, verdict string, pattern string, tokens array<string>"))
     pages = spark.createDataFrame([("http://x.org/prefix",), ("http://y.org/123456",), ("http://y.org/1",)], "url string")
-    assert [r.verdict for r in urls.judge_urls(pages, rules, ()).orderBy("url").collect()] == ["block", "allow", "block"]
+    assert [r.verdict for r in urls.judge_urls(pages, rules).orderBy("url").collect()] == ["block", "allow", "block"]
+
+
+def test_ten_thousand_rules_from_a_table(spark):
+    table = spark.range(10_000).select(F.concat(F.lit("Site-"), "id", F.lit(".org"), F.when(F.col("id") % 2 == 0, "/a+b/").otherwise("")).alias("rule"), F.lit("block").alias("verdict"))
+    cases = {"http://site-8.org/a+b/c": "block", "http://site-8.org/aab/": "allow", "http://w.site-9.org": "block", "http://site-9.organic/": "allow", "http://site-10001.org/": "allow"}
+    pages = spark.createDataFrame([(url, "kept", "too") for url in cases], "url string, address string, judged string")
+    judged = urls.judge_urls(pages, urls.site_rules(table))
+    assert judged.columns == ["url", "address", "judged", "host", "path", "rule", "page_rule", "verdict"]
+    assert {r.url: r.verdict for r in judged.where("address = 'kept' and judged = 'too'").collect()} == cases
+
+
+def test_a_damaged_archive_gives_what_comes_before_the_damage():
+    # archives made up for the test
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %b\r\n\r\n%b\r\n\r\n"
+    noise = np.random.default_rng(1).bytes(500_000)
+    packed = gzip.compress(record % (b"5", b"first") + record % (b"many", b"lost") + record % (b"4", b"next") + record % (b"500000", noise))
+    found = [r["block"] for r in archives.warc_records(packed[:300_000])]
+    assert found[:3] == [b"first", b"", b"next"] and noise.startswith(found[3]) and len(found) == 4
 
 
 def test_arc_files_of_both_versions_become_warc(spark, tmp_path):
