@@ -156,11 +156,11 @@ def highest_products(vectors: DataFrame, is_query: Column, top: int = TOP) -> Da
     # At most one row for each pair of cells.
     reach = reach.collect()
     blocks = {int(c): -(-int(n) // BLOCK_ROWS) for c, n in zip(order, cells["n"])}
-    targets = [(r["group"], int(order[r["at"]]), b) for r in reach for b in range(blocks[int(order[r["at"]])])]
-    sent = spark.createDataFrame(targets, "`group` int, cell int, block int")
+    sent = spark.createDataFrame([(r["group"], int(order[r["at"]])) for r in reach], "`group` int, cell int")
     count = F.element_at(F.create_map(*(F.lit(x) for c, b in blocks.items() for x in (c, b))), F.col("cell")) if blocks else F.lit(1)
     data = placed.select("cell", F.pmod(F.xxhash64("vec_id"), count).cast("int").alias("block"), F.lit(False).alias("is_query"), "vec_id", "vector", F.lit(None).cast("double").alias("least"))
-    asked = queries.join(F.broadcast(sent), "group").select("cell", "block", F.lit(True).alias("is_query"), "vec_id", "vector", "least")
+    every_block = F.explode(F.sequence(F.lit(0), count - 1)).alias("block")
+    asked = queries.join(F.broadcast(sent), "group").select("cell", every_block, F.lit(True).alias("is_query"), "vec_id", "vector", "least")
     together = data.unionByName(asked).repartition("cell", "block").sortWithinPartitions("cell", "block", "is_query")
     found = together.mapInPandas(_best_of_blocks(width, top), "query_id long, vec_id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
