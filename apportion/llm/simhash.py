@@ -110,6 +110,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int
     table = fingerprints.select("fingerprint").distinct().select("fingerprint", F.inline(F.array(*parts)))
     masks = F.array(*(F.lit(_long(m)).cast("long") for m in ball(width, max_bits // segments)))
     lookups = table.select("fingerprint", "segment", "value", F.explode(masks).alias("mask")).select("fingerprint", "segment", F.expr("value ^ mask").alias("value"))
+    # The planner takes exploded rows for as few as those they came from, and would broadcast the lookups.
+    lookups = lookups.hint("merge")
     full = staged(table.groupBy("segment", "value").count().where(F.col("count") > crowded).select("segment", "value"), "crowded-segments")
     if full.isEmpty():
         return _links(lookups.join(table.withColumnRenamed("fingerprint", "other"), ["segment", "value"]), max_bits)

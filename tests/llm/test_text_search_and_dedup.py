@@ -67,6 +67,13 @@ def test_crowded_segments_lose_no_links(spark, crowded):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
 
 
+def test_fingerprint_lookups_are_never_broadcast(spark):
+    # There are 66 lookups for each fingerprint, so they would outgrow the memory of Spark's driver.
+    table = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.near_links(table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i + 1, i) for i in range(100, 200)] + [(i, 5) for i in range(6, 60)]
     found = connected_components(spark.createDataFrame(links, "hi long, lo long")).collect()
