@@ -63,13 +63,13 @@ def _whole_lines(lines: DataFrame) -> DataFrame:
 
 def _shared_blocks(blocks: DataFrame, parts: int, keep: tuple[str, ...]) -> DataFrame:
     """The ``keep`` columns and those parts of each block whose deletion makes its line equal another line."""
-    cuts = [(F.col("start") + F.floor((F.col("stop") - F.col("start")) * i / parts)).cast("int") for i in range(parts + 1)]
+    # Parts become rows before anything is computed on them, so that the plan has each expression once.
+    each = blocks.withColumn("part", F.explode(F.lit(list(range(parts)))))
+    start, stop = ((F.col("start") + F.floor((F.col("stop") - F.col("start")) * i / parts)).cast("int") for i in (F.col("part"), F.col("part") + 1))
+    each = each.withColumns({"start": start, "stop": stop})
     size = F.length("line") - F.col("longer")
-    found = []
-    for start, stop in zip(cuts, cuts[1:]):
-        key = F.xxhash64(size, start, F.col("line").substr(F.lit(1), start), F.col("line").substr(stop + F.col("longer") + 1, size))
-        found.append(F.struct(key.alias("hash"), start.alias("start"), stop.alias("stop")))
-    each = blocks.select(*keep, "longer", F.col("key.a").alias("own"), F.inline(F.array(*found)))
+    rest = F.col("line").substr(F.lit(1), F.col("start")), F.col("line").substr(F.col("stop") + F.col("longer") + 1, size)
+    each = each.select(*keep, "longer", F.col("key.a").alias("own"), F.xxhash64(size, "start", *rest).alias("hash"), "start", "stop")
     shared = each.groupBy("hash").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least <> most").select("hash")
     return each.join(broadcast_if_small(staged(shared, "shared-blocks")), "hash", "left_semi").drop("own", "hash")
 
