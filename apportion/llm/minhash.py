@@ -5,10 +5,12 @@ keeps its minimum over a text's shingles; two texts agree in a minimum with the
 probability of their Jaccard similarity. The fingerprint holds one byte for each.
 
 Texts whose fingerprints agree in a band become candidates, and their similarity is
-verified on the shingles themselves. Each text of a band is compared with the band's
+verified on the shingles themselves. Each text of a band is first compared with the band's
 leader only, so the pairs of a large group of near copies grow with its size, not with
-its square. Where that leaves several groups in a band, their texts are compared once more
-with the leaders of pairs of bands, which only closer texts share.
+its square. Where that leaves several groups in a band, every link between them is found
+through rare shingles: similar texts have most shingles in common, so they share one of
+their rarest. A part of these pairs comes first, and then all whose texts are still in
+different groups.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ HASHES = BANDS * BAND_HASHES
 CHUNK = 512
 #: In how many orders bands choose the text that the others are compared with.
 LEADERS = 8
-#: Distances between two bands that texts must share when groups of a band are compared again.
-APART = (1, 2, 3, 4)
+#: One in so many pairs between groups is compared before all others: its links join most texts to a large group.
+FIRST_PAIRS = 8
+#: Added where a product of a size and a similarity is compared with a whole number.
+ROUNDING = 1e-6
 #: Largest table of shingles that is broadcast.
 BROADCAST_BYTES = 16 << 20
 
@@ -92,6 +96,12 @@ def shingle_set(texts: pd.Series) -> pd.Series:
     return pd.Series([np.unique((shingles(t) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in texts], dtype=object)
 
 
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def shingle_numbers(sets: pd.Series) -> pd.Series:
+    """The hashes of each shingle set."""
+    return pd.Series([np.frombuffer(each, np.int32) for each in sets], dtype=object)
+
+
 @F.pandas_udf(T.DoubleType())
 def jaccard(one: pd.Series, other: pd.Series) -> pd.Series:
     """Jaccard similarity of two shingle sets."""
@@ -104,10 +114,9 @@ def jaccard(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([similarity(a, b) for a, b in zip(one, other)], dtype=float)
 
 
-def _bands(fingerprint: str, apart: int = 0) -> Column:
-    """Hash of each band of a fingerprint, together with the band ``apart`` places on if that is not 0."""
-    cut = lambda i: F.substring(fingerprint, i % BANDS * BAND_HASHES + 1, BAND_HASHES)
-    return F.array(*(F.xxhash64(F.lit(i), cut(i), *([F.lit(apart), cut(i + apart)] if apart else [])) for i in range(BANDS)))
+def _bands(fingerprint: str) -> Column:
+    """Hash of each band of a fingerprint."""
+    return F.array(*(F.xxhash64(F.lit(i), F.substring(fingerprint, i * BAND_HASHES + 1, BAND_HASHES)) for i in range(BANDS)))
 
 
 def band_members(texts: DataFrame) -> DataFrame:
@@ -133,7 +142,45 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least_similarity: float) ->
     return staged(met.where(jaccard("hi set", "lo set") >= least_similarity).select("hi", "lo"), "near-copy-links")
 
 
-def near_roots(texts: DataFrame, members: DataFrame, sets: DataFrame, least_similarity: float) -> DataFrame:
+def rare_shingles(texts: DataFrame, least_similarity: float) -> DataFrame:
+    """``(key, size, place, shingle)``: the rarest shingles of each text that can link it to another group.
+
+    ``texts`` has ``(key, root, shingles)``. All texts order their shingles alike: those of a single group
+    first, then by the number of texts that have them. Two similar texts share one of the first
+    ``size * (1 - least_similarity) + 1``, and ``place`` counts from 0 in that order.
+    """
+    size = F.length("shingles") / 4
+    each = texts.select("key", "root", size.cast("int").alias("size"), F.explode(shingle_numbers("shingles")).alias("shingle"))
+    # Half a key tells two groups apart.
+    groups = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("root.a").alias("least"), F.max("root.a").alias("most"))
+    shared = staged(groups.where("least <> most").select("shingle", "n"), "shared-shingles")
+    found = each.join(broadcast_if_small(shared, size=BROADCAST_BYTES), "shingle")
+    found = found.groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    first = F.size("shared") - F.ceil(F.col("size") * least_similarity - ROUNDING) + 1
+    found = found.withColumn("first", first.cast("int")).where("first > 0")
+    found = found.select("key", "size", (F.col("size") - F.size("shared")).alias("own"), F.posexplode(F.slice("shared", 1, F.col("first"))))
+    return staged(found.select("key", "size", (F.col("own") + F.col("pos")).alias("place"), "col.shingle"), "rare-shingles")
+
+
+def pairs_between_groups(rare: DataFrame, roots: DataFrame, least_similarity: float, one_in: int = 1) -> DataFrame:
+    """Distinct pairs ``(hi, lo)`` of texts in different groups that share a rare shingle and can be similar.
+
+    Sizes and places bound what two texts can have in common if the shingle is the first that they share.
+    ``one_in`` limits the result to about one in so many of the pairs.
+    """
+    placed = staged(rare.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "placed-shingles")
+    split = placed.groupBy("shingle").agg(F.min("root.a").alias("least"), F.max("root.a").alias("most")).where("least <> most")
+    placed = placed.join(broadcast_if_small(staged(split.select("shingle"), "split-shingles"), size=BROADCAST_BYTES), "shingle")
+    common = least_similarity / (1 + least_similarity)
+    short = placed.where(F.col("size") - F.col("place") >= 2 * common * F.col("size") - ROUNDING)
+    fits = f"""a.shingle = b.shingle and a.root <> b.root and a.size <= b.size and a.size >= {least_similarity} * b.size - {ROUNDING}
+        and least(a.size - a.place, b.size - b.place) >= {common} * (a.size + b.size) - {ROUNDING}
+        and pmod(xxhash64(a.key, b.key), {one_in}) = 0"""
+    pairs = short.alias("a").join(placed.alias("b"), F.expr(fits))
+    return pairs.select(F.greatest("a.key", "b.key").alias("hi"), F.least("a.key", "b.key").alias("lo")).distinct()
+
+
+def near_roots(members: DataFrame, sets: DataFrame, least_similarity: float) -> DataFrame:
     """``(key, root)`` for texts that are linked: those of one group share their root."""
     links = similar_pairs(staged(leader_pairs(members), "pairs"), sets, least_similarity)
     roots = connected_components(links).withColumnRenamed("node", "key")
@@ -141,12 +188,12 @@ def near_roots(texts: DataFrame, members: DataFrame, sets: DataFrame, least_simi
     placed = staged(placed, "band-groups")
     split = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
     left = placed.join(split.select("band"), "band", "left_semi").select("key", "root").distinct()
-    left = staged(left.join(texts, "key"), "texts-of-split-bands")
-    twice = left.select("key", "root", F.explode(F.concat(*(_bands("fingerprint", apart) for apart in APART))).alias("band"))
-    split = twice.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    twice = twice.select("band", "key").join(broadcast_if_small(staged(split.select("band"), "split-bands"), size=BROADCAST_BYTES), "band")
-    more = similar_pairs(staged(leader_pairs(staged(twice, "band-members")), "pairs"), sets, least_similarity)
-    return connected_components(links.union(more)).withColumnRenamed("node", "key")
+    rare = rare_shingles(staged(left.join(sets, "key"), "texts-of-split-bands"), least_similarity)
+    for one_in in (FIRST_PAIRS, 1):
+        pairs = staged(pairs_between_groups(rare, roots, least_similarity, one_in), "pairs")
+        links = links.union(similar_pairs(pairs, sets, least_similarity))
+        roots = connected_components(links).withColumnRenamed("node", "key")
+    return roots
 
 
 def near_copy_groups(marked: DataFrame, docs: DataFrame, id_column: str = "doc_id", least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
@@ -163,7 +210,7 @@ def near_copy_groups(marked: DataFrame, docs: DataFrame, id_column: str = "doc_i
     found = docs.select(F.col(id_column).alias("id"), text_key(F.coalesce("text", F.lit(""))).alias("key"), "text")
     found = found.join(chosen, "key").where(F.col("id").eqNullSafe(F.col("chosen")))
     sets = staged(found.select("key", shingle_set("text").alias("shingles")), "shingle-sets")
-    roots = near_roots(texts, members, sets, least_similarity)
+    roots = near_roots(members, sets, least_similarity)
     rooted = marked.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))
     return rooted.join(least, "root").drop("root")

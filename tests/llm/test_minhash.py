@@ -46,6 +46,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert minhash_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_unlike_every_leader_keep_their_links(spark):
+    """Made-up variants of a few texts, most of them just below the threshold to each other."""
+    texts = []
+    for seed in range(300):
+        draw, words = random.Random(seed), prose(seed % 3, 150).split()
+        for place in draw.sample(range(len(words)), 2 + seed % 5 // 2):
+            words[place] = f"w{draw.randrange(50)}"
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    expected = plain_groups(rows)
+    got = minhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert dict(map(tuple, got)) == {i: expected[text] for i, text in rows}
+
+
 def test_likeness_estimates_the_similarity(spark):
     base = prose(1, 2000)
     pairs = [(base, _edited(base, share, 7)) for share in (0.0, 0.02, 0.1, 0.3)] + [(base, prose(2, 2000)), (None, ""), ("x" * 90_000, "x")]
