@@ -18,13 +18,14 @@ from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apportion.llm.shared import read_input
+from apportion.llm.shared import in_slices, read_input
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Split pattern of the rank file: contractions, words, numbers and other signs with a leading blank, white space.
@@ -171,11 +172,11 @@ def with_checked_tokens(docs: DataFrame, codec: Broadcast, name: str = "encoded"
     worker is needed and the decoded bytes are never sent.
     """
 
-    @F.pandas_udf("tokens binary, restored boolean")
-    def checked(texts: pd.Series) -> pd.DataFrame:
+    @in_slices(T.StructType().add("tokens", "binary").add("restored", "boolean"))
+    def checked(texts: list[str | None]) -> pa.Array:
         tokens = [codec.value.encode(t) for t in texts]
         restored = [codec.value.decode(ids) == (t or "").encode() for ids, t in zip(tokens, texts)]
-        return pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.binary()), pa.array(restored, pa.bool_())], ["tokens", "restored"])
 
     return docs.withColumn(name, checked(F.col("text")))
 

@@ -18,14 +18,14 @@ are within the distance, so each is linked to the smallest only.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apportion.llm.components import connected_components
-from apportion.llm.shared import broadcast_if_small, read_input, staged
+from apportion.llm.shared import broadcast_if_small, in_slices, read_input, staged
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -63,10 +63,10 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS, name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of each text as a long (the 64 bits read as signed)."""
 
-    @F.pandas_udf(T.LongType())
-    def fingerprint(texts: pd.Series) -> pd.Series:
+    @in_slices(T.LongType())
+    def fingerprint(texts: list[str | None]) -> pa.Array:
         values = np.array([simhash(t, shingle_words) for t in texts], np.uint64)
-        return pd.Series(values.astype(np.int64))
+        return pa.array(values.astype(np.int64))
 
     return docs.withColumn(name, fingerprint(F.col(text)))
 
