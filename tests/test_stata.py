@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
+from apportion.sources import stata
 from apportion.sources.stata import read_stata_files
 
 SCHEMA = T.StructType(
@@ -61,3 +62,16 @@ def test_glob_limits_files(spark, tmp_path):
     _zip(_frame(1, 10), tmp_path / "a.zip", "a.dta")
     _frame(100, 10).to_stata(tmp_path / "b.dta", write_index=False)
     assert read_stata_files(spark, str(tmp_path), SCHEMA, glob="*.zip").count() == 10
+
+
+def test_ingest_holds_one_file_at_a_time(spark, tmp_path, monkeypatch):
+    def held(schema, chunk_rows):
+        return lambda batches: (pd.DataFrame({"files": [len(batch)]}) for batch in batches)
+
+    for i in range(24):
+        _frame(1 + 10 * i, 10).to_stata(tmp_path / f"{i}.dta", write_index=False)
+    monkeypatch.setattr(stata, "decode_files", held)
+    before = spark.conf.get(stata.BATCH_ROWS)
+    table = stata.ingest_stata_files(spark, str(tmp_path), str(tmp_path / "table"), T.StructType().add("files", "long"), glob="*.dta")
+    assert [r.files for r in table.collect()] == [1] * 24
+    assert spark.conf.get(stata.BATCH_ROWS) == before
