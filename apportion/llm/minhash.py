@@ -19,12 +19,13 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apportion.llm.components import connected_components
-from apportion.llm.shared import broadcast_if_small, staged, text_key
+from apportion.llm.shared import broadcast_if_small, in_slices, staged, text_key
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -73,10 +74,10 @@ def minhash(text: str | None) -> bytes:
     return ((least ^ (least >> np.uint64(29))) * MIX >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-@F.pandas_udf(T.BinaryType())
-def fingerprint(texts: pd.Series) -> pd.Series:
+@in_slices(T.BinaryType())
+def fingerprint(texts: list[str | None]) -> pa.Array:
     """MinHash fingerprint of each text. Null counts as empty; equal texts have equal fingerprints."""
-    return pd.Series([minhash(t) for t in texts], dtype=object)
+    return pa.array([minhash(t) for t in texts], pa.binary())
 
 
 @F.pandas_udf(T.DoubleType())
@@ -90,10 +91,10 @@ def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     return result
 
 
-@F.pandas_udf(T.BinaryType())
-def shingle_set(texts: pd.Series) -> pd.Series:
+@in_slices(T.BinaryType())
+def shingle_set(texts: list[str | None]) -> pa.Array:
     """The distinct shingles of each text as sorted 32-bit hashes."""
-    return pd.Series([np.unique((shingles(t) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in texts], dtype=object)
+    return pa.array([np.unique((shingles(t) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in texts], pa.binary())
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
