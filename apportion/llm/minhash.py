@@ -203,7 +203,8 @@ def near_copy_groups(marked: DataFrame, docs: DataFrame, id_column: str = "doc_i
     ``marked`` is a stored table of ids, text keys (``key``) and fingerprints, and ``docs`` holds the
     texts. Exact copies are one text here, whatever their number.
     """
-    texts = staged(marked.groupBy("key").agg(F.first("fingerprint").alias("fingerprint"), F.min(id_column).alias("chosen")), "distinct-texts")
+    each = marked.groupBy("key").agg(F.first("fingerprint").alias("fingerprint"), F.min(id_column).alias("chosen"), F.count(F.lit(1)).alias("n"))
+    texts = staged(each, "distinct-texts")
     members = staged(band_members(texts), "band-members")
     # One document stands for all copies of its text.
     chosen = texts.select("key", "chosen").join(members.select("key").distinct(), "key")
@@ -212,9 +213,13 @@ def near_copy_groups(marked: DataFrame, docs: DataFrame, id_column: str = "doc_i
     found = found.join(chosen, "key").where(F.col("id").eqNullSafe(F.col("chosen")))
     sets = staged(found.select("key", shingle_set("text").alias("shingles")), "shingle-sets")
     roots = near_roots(members, sets, least_similarity)
-    rooted = marked.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    least = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))
-    return rooted.join(least, "root").drop("root")
+    # Most texts have neither a copy nor a link, so only the others are looked up, and the rows of marked stay where they are.
+    grouped = texts.select("key", "chosen", "n").join(roots, "key", "left").where("n > 1 or root is not null")
+    grouped = staged(grouped.select("key", "chosen", F.coalesce("root", "key").alias("root")), "grouped-texts")
+    least = grouped.groupBy("root").agg(F.min("chosen").alias("component_id"))
+    found = staged(grouped.join(least, "root").select("key", F.struct("component_id").alias("group")), "groups")
+    component = F.when(F.col("group").isNotNull(), F.col("group.component_id")).otherwise(F.col(id_column))
+    return marked.join(broadcast_if_small(found, size=BROADCAST_BYTES), "key", "left").withColumn("component_id", component).drop("group")
 
 
 def minhash_groups(docs: DataFrame, id_column: str = "doc_id", least_similarity: float = LEAST_SIMILARITY) -> DataFrame:

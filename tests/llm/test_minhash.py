@@ -60,6 +60,14 @@ def test_texts_unlike_every_leader_keep_their_links(spark):
     assert dict(map(tuple, got)) == {i: expected[text] for i, text in rows}
 
 
+def test_fingerprints_are_not_shuffled_for_few_groups(spark):
+    docs = spark.createDataFrame([(i, prose(i % 30, 40)) for i in range(40)], "doc_id long, text string")
+    found = minhash_groups(docs)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i % 30) for i in range(40)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_likeness_estimates_the_similarity(spark):
     base = prose(1, 2000)
     pairs = [(base, _edited(base, share, 7)) for share in (0.0, 0.02, 0.1, 0.3)] + [(base, prose(2, 2000)), (None, ""), ("x" * 90_000, "x")]

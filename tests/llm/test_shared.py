@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apportion.llm import bpe
-from apportion.llm.shared import SLICE_ROWS, in_slices
+from apportion.llm.shared import SLICE_ROWS, in_slices, staged
 
 
 @in_slices(T.StructType().add("rows", "integer").add("both", "string"))
@@ -42,3 +46,23 @@ def test_few_encoded_texts_are_held(spark):
     docs = spark.range(0, 3 * SLICE_ROWS, 1, 1).withColumn("text", F.lit("a"))
     rows = bpe.with_checked_tokens(docs, SimpleNamespace(value=Counting())).collect()
     assert max(int.from_bytes(r.encoded.tokens, "little") for r in rows) == SLICE_ROWS
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
+    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+
+    def files() -> set[str]:
+        return {path.name for path in folder.glob("blockmgr-*/*/shuffle_*")}
+
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("key")).count()
+    before = files()
+    counts.write.parquet(str(tmp_path / "plain"))
+    plain = files()
+    assert plain - before
+    stored = staged(counts, "counts")
+    for _ in range(50):  # Spark removes the files in the background.
+        if not files() - plain:
+            break
+        time.sleep(0.1)
+    assert not files() - plain
+    assert {tuple(r) for r in stored.collect()} == {(key, 100) for key in range(10)}
